@@ -3,8 +3,9 @@
 Each function takes a SparkSession and the folder holding the input tables
 (``air_readings``, ``pollutant_limits``, ``country_aliases``, ``api_requests``)
 plus the job's own parameters, and returns the result as a lazy DataFrame.
-Jobs over clean readings derive them from the raw table in the same plan, so
-every job's work grows with the data it reads.
+Jobs over clean readings read the clean snapshot of the folder, which is
+cleaned from the raw table once per application (see
+:mod:`airlytics.plans.snapshot`), so every job's work grows with the data.
 """
 
 from __future__ import annotations
@@ -22,12 +23,13 @@ from airlytics.operators import (
     limits,
     neighbors,
     pivot,
+    requests,
     rankings,
     sampling,
     ttest,
 )
 from airlytics.operators.ingest import parse_readings
-from airlytics.plans import cleaning
+from airlytics.plans import cleaning, snapshot
 from airlytics.sources import tables
 
 
@@ -44,7 +46,7 @@ def _aliases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_readings(_raw(spark, source_dir), _rules(spark, source_dir))
+    return snapshot.clean_snapshot(spark, source_dir)
 
 
 def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def ingest_raw_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _clean(spark, source_dir)
+    return cleaning.clean_readings(_raw(spark, source_dir), _rules(spark, source_dir))
 
 
 def clean_readings_basic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,3 +290,44 @@ def continent_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_country_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return continent.unmatched_country_labels(_clean(spark, source_dir), _aliases(spark, source_dir))
+
+
+# Request log
+
+
+def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.read_requests(spark, source_dir)
+
+
+def answer_exceedance_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_exceedance_requests(_clean(spark, source_dir), _requests(spark, source_dir))
+
+
+def answer_describe_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_describe_requests(_clean(spark, source_dir), _requests(spark, source_dir))
+
+
+def answer_ttest_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_ttest_requests(_clean(spark, source_dir), _requests(spark, source_dir))
+
+
+def answer_regression_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_regression_requests(_clean(spark, source_dir), _requests(spark, source_dir))
+
+
+def answer_correlation_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_correlation_requests(_clean(spark, source_dir), _requests(spark, source_dir))
+
+
+def answer_facet_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_facet_requests(_clean(spark, source_dir), _requests(spark, source_dir))
+
+
+def answer_data_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_data_requests(_clean(spark, source_dir), _requests(spark, source_dir))
+
+
+def answer_continent_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    return requests.answer_continent_requests(
+        _clean(spark, source_dir), _aliases(spark, source_dir), _requests(spark, source_dir)
+    )

@@ -75,6 +75,55 @@ def _cell(c: str, origin: float, size: float):
     return F.floor((F.col(c) - F.lit(origin)) / F.lit(size))
 
 
+def _block_queries(sites: DataFrame, lat0: float, lon0: float, size: float) -> DataFrame:
+    """Each query point once per cell of its 3 x 3 block."""
+    offsets = F.array(
+        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+    )
+    cells = sites.select(
+        F.col("latitude").alias("q_lat"),
+        F.col("longitude").alias("q_lon"),
+        _cell("latitude", lat0, size).alias("qx"),
+        _cell("longitude", lon0, size).alias("qy"),
+    )
+    return cells.select(
+        "q_lat",
+        "q_lon",
+        F.inline(
+            F.transform(
+                offsets,
+                lambda o: F.struct((F.col("qx") + o["dx"]).alias("cx"), (F.col("qy") + o["dy"]).alias("cy")),
+            )
+        ),
+    )
+
+
+def _voter_cells(slots: DataFrame, lat0: float, lon0: float, size: float) -> DataFrame:
+    return slots.select(
+        F.col("latitude").alias("v_lat"),
+        F.col("longitude").alias("v_lon"),
+        F.col("city").alias("neighbor_city"),
+        F.col("record_id").alias("neighbor_record_id"),
+        _cell("latitude", lat0, size).alias("cx"),
+        _cell("longitude", lon0, size).alias("cy"),
+    )
+
+
+def _ranked_pairs(queries: DataFrame, voters_in_cells: DataFrame, k: int) -> DataFrame:
+    """The k nearest voters of each query among those of its block, by (distance, city, record_id)."""
+    d_lat = F.col("q_lat") - F.col("v_lat")
+    d_lon = F.col("q_lon") - F.col("v_lon")
+    pairs = queries.join(voters_in_cells, ["cx", "cy"]).select(
+        "q_lat",
+        "q_lon",
+        "neighbor_record_id",
+        "neighbor_city",
+        F.sqrt(d_lat * d_lat + d_lon * d_lon).alias("distance"),
+    )
+    w = Window.partitionBy("q_lat", "q_lon").orderBy("distance", "neighbor_city", "neighbor_record_id")
+    return pairs.withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
+
+
 def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
     """For every distinct candidate coordinate, its k nearest voter rows.
 
@@ -82,105 +131,88 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
     then record_id), neighbor_record_id, neighbor_city, distance.
     """
     spark = candidate_sites.sparkSession
-    sites = cut_lineage(candidate_sites.select(*SITE).distinct())
-    slots = cut_lineage(slots.select(*SITE, "city", "record_id"))
-
-    bounds = (
-        sites.select(*SITE)
-        .unionByName(slots.select(*SITE))
-        .agg(
-            F.min("latitude").alias("lat0"),
-            F.max("latitude").alias("lat1"),
-            F.min("longitude").alias("lon0"),
-            F.max("longitude").alias("lon1"),
-        )
-        .first()
-    )
-    voter_sites = slots.select(F.approx_count_distinct(F.struct(*SITE)).alias("n")).first()["n"]
     schema = (
         "latitude double, longitude double, neighbor_rank int, neighbor_record_id bigint, "
         "neighbor_city string, distance double"
     )
-    if bounds is None or bounds["lat0"] is None or slots.isEmpty() or sites.isEmpty():
-        return spark.createDataFrame([], schema)
-
-    extent = max(bounds["lat1"] - bounds["lat0"], bounds["lon1"] - bounds["lon0"])
-    # The last round's cell is wider than all the data, so its 3 x 3 block is everything.
-    final_size = extent * 1.001 + 1e-6
-    if not math.isfinite(final_size):
-        raise ValueError("coordinates span more than a double can hold")
-    lat0, lon0 = bounds["lat0"], bounds["lon0"]
-    # First cell: about one voter site per cell if sites were spread evenly.
-    # Clustered data settles most candidates in this round or the next.
-    area = max(bounds["lat1"] - lat0, 1e-6) * max(bounds["lon1"] - lon0, 1e-6)
-    first_size = min(final_size, math.sqrt(area / max(voter_sites, 1)))
-    rounds = max(0, math.ceil(math.log(final_size / first_size, GROWTH)))
-
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    settled_parts: list[DataFrame] = []
-    pending = sites
-    for round_no in range(rounds + 1):
-        size = final_size / GROWTH ** (rounds - round_no)
-        last = round_no == rounds
-        queries = pending.select(
-            F.col("latitude").alias("q_lat"),
-            F.col("longitude").alias("q_lon"),
-            _cell("latitude", lat0, size).alias("qx"),
-            _cell("longitude", lon0, size).alias("qy"),
-        ).select("q_lat", "q_lon", F.inline(F.transform(offsets, lambda o: F.struct(
-            (F.col("qx") + o["dx"]).alias("cx"), (F.col("qy") + o["dy"]).alias("cy")))))
-        cells = slots.select(
-            F.col("latitude").alias("v_lat"),
-            F.col("longitude").alias("v_lon"),
-            F.col("city").alias("neighbor_city"),
-            F.col("record_id").alias("neighbor_record_id"),
-            _cell("latitude", lat0, size).alias("cx"),
-            _cell("longitude", lon0, size).alias("cy"),
-        )
-        d_lat = F.col("q_lat") - F.col("v_lat")
-        d_lon = F.col("q_lon") - F.col("v_lon")
-        pairs = queries.join(cells, ["cx", "cy"]).select(
-            "q_lat",
-            "q_lon",
-            "neighbor_record_id",
-            "neighbor_city",
-            F.sqrt(d_lat * d_lat + d_lon * d_lon).alias("distance"),
-        )
-        w = Window.partitionBy("q_lat", "q_lon").orderBy("distance", "neighbor_city", "neighbor_record_id")
-        ranked = cut_lineage(
-            pairs.withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
-        )
-        if last:
-            settled_parts.append(ranked)
-            break
-        done = (
-            ranked.groupBy("q_lat", "q_lon")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("kth"))
-            .where((F.col("n") == k) & (F.col("kth") < F.lit(size * _MARGIN)))
-            .select("q_lat", "q_lon")
+    sites = candidate_sites.select(*SITE).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    slots = slots.select(*SITE, "city", "record_id").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [sites, slots]
+    try:
+        stats = (
+            sites.select(*SITE, F.lit(False).alias("_voter"))
+            .unionByName(slots.select(*SITE, F.lit(True).alias("_voter")))
+            .agg(
+                F.min("latitude").alias("lat0"),
+                F.max("latitude").alias("lat1"),
+                F.min("longitude").alias("lon0"),
+                F.max("longitude").alias("lon1"),
+                F.count_if(~F.col("_voter")).alias("queries"),
+                F.approx_count_distinct(F.when(F.col("_voter"), F.struct(*SITE))).alias("voter_sites"),
+            )
+            .first()
         )
-        settled_parts.append(ranked.join(done, ["q_lat", "q_lon"], "left_semi"))
-        pending = cut_lineage(
-            pending.join(
-                done.withColumnRenamed("q_lat", "latitude").withColumnRenamed("q_lon", "longitude"),
-                SITE,
-                "left_anti",
+        if stats["queries"] == 0 or stats["voter_sites"] == 0:
+            return spark.createDataFrame([], schema)
+
+        lat0, lon0 = stats["lat0"], stats["lon0"]
+        extent = max(stats["lat1"] - lat0, stats["lon1"] - lon0)
+        # The last round's cell is wider than all the data, so its 3 x 3 block is everything.
+        final_size = extent * 1.001 + 1e-6
+        if not math.isfinite(final_size):
+            raise ValueError("coordinates span more than a double can hold")
+        # First cell: about one voter site per cell if sites were spread evenly.
+        # Clustered data settles most candidates in this round or the next.
+        area = max(stats["lat1"] - lat0, 1e-6) * max(stats["lon1"] - lon0, 1e-6)
+        first_size = min(final_size, math.sqrt(area / stats["voter_sites"]))
+        rounds = max(0, math.ceil(math.log(final_size / first_size, GROWTH)))
+
+        settled_parts: list[DataFrame] = []
+        pending, pending_count = sites, stats["queries"]
+        for round_no in range(rounds + 1):
+            size = final_size / GROWTH ** (rounds - round_no)
+            ranked = cut_lineage(
+                _ranked_pairs(_block_queries(pending, lat0, lon0, size), _voter_cells(slots, lat0, lon0, size), k)
+            )
+            if round_no == rounds:
+                settled_parts.append(ranked)
+                break
+            done = (
+                ranked.groupBy("q_lat", "q_lon")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("kth"))
+                .where((F.col("n") == k) & (F.col("kth") < F.lit(size * _MARGIN)))
+                .select(F.col("q_lat").alias("latitude"), F.col("q_lon").alias("longitude"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            kept.append(done)
+            settled_parts.append(
+                ranked.join(done.select(F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")),
+                            ["q_lat", "q_lon"], "left_semi")
+            )
+            settled = done.count()
+            if settled == pending_count:
+                break
+            pending = pending.join(done, SITE, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(pending)
+            pending_count -= settled
+
+        result = settled_parts[0]
+        for part in settled_parts[1:]:
+            result = result.unionByName(part)
+        # The settled rows are read back from checkpoints, so nothing persisted is needed past here.
+        return cut_lineage(
+            result.select(
+                F.col("q_lat").alias("latitude"),
+                F.col("q_lon").alias("longitude"),
+                F.col("neighbor_rank").cast("int").alias("neighbor_rank"),
+                "neighbor_record_id",
+                "neighbor_city",
+                "distance",
             )
         )
-        if pending.isEmpty():
-            break
-
-    result = settled_parts[0]
-    for part in settled_parts[1:]:
-        result = result.unionByName(part)
-    return result.select(
-        F.col("q_lat").alias("latitude"),
-        F.col("q_lon").alias("longitude"),
-        F.col("neighbor_rank").cast("int").alias("neighbor_rank"),
-        "neighbor_record_id",
-        "neighbor_city",
-        "distance",
-    )
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def site_neighbors(parsed: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
@@ -269,36 +301,8 @@ def approx_site_predictions(parsed: DataFrame, cell_degrees: float = 0.5, k: int
     """
     slots = voter_slots(voters(parsed), k)
     sites = candidates(parsed).select(*SITE).distinct()
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    size = F.lit(cell_degrees)
-    queries = sites.select(
-        F.col("latitude").alias("q_lat"),
-        F.col("longitude").alias("q_lon"),
-        F.floor(F.col("latitude") / size).alias("qx"),
-        F.floor(F.col("longitude") / size).alias("qy"),
-    ).select("q_lat", "q_lon", F.inline(F.transform(offsets, lambda o: F.struct(
-        (F.col("qx") + o["dx"]).alias("cx"), (F.col("qy") + o["dy"]).alias("cy")))))
-    cells = slots.select(
-        F.col("latitude").alias("v_lat"),
-        F.col("longitude").alias("v_lon"),
-        F.col("city").alias("neighbor_city"),
-        F.col("record_id").alias("neighbor_record_id"),
-        F.floor(F.col("latitude") / size).alias("cx"),
-        F.floor(F.col("longitude") / size).alias("cy"),
-    )
-    d_lat = F.col("q_lat") - F.col("v_lat")
-    d_lon = F.col("q_lon") - F.col("v_lon")
-    w = Window.partitionBy("q_lat", "q_lon").orderBy("distance", "neighbor_city", "neighbor_record_id")
-    near = (
-        queries.join(cells, ["cx", "cy"])
-        .select("q_lat", "q_lon", "neighbor_city", "neighbor_record_id",
-                F.sqrt(d_lat * d_lat + d_lon * d_lon).alias("distance"))
-        .withColumn("neighbor_rank", F.row_number().over(w))
-        .where(F.col("neighbor_rank") <= k)
-        .withColumnRenamed("q_lat", "latitude")
-        .withColumnRenamed("q_lon", "longitude")
-    )
-    return vote(near)
+    near = _ranked_pairs(_block_queries(sites, 0.0, 0.0, cell_degrees), _voter_cells(slots, 0.0, 0.0, cell_degrees), k)
+    return vote(near.withColumnRenamed("q_lat", "latitude").withColumnRenamed("q_lon", "longitude"))
 
 
 def approx_impute_city(parsed: DataFrame, cell_degrees: float = 0.5, k: int = K_NEIGHBORS) -> DataFrame:
