@@ -29,7 +29,7 @@ from airlytics.operators import (
     ttest,
 )
 from airlytics.operators.ingest import parse_readings
-from airlytics.plans import cleaning, snapshot
+from airlytics.plans import cleaning, dashboard, snapshot
 from airlytics.sources import tables
 
 
@@ -331,3 +331,30 @@ def answer_continent_requests(spark: SparkSession, source_dir: str) -> DataFrame
     return requests.answer_continent_requests(
         _clean(spark, source_dir), _aliases(spark, source_dir), _requests(spark, source_dir)
     )
+
+
+# Dashboard jobs that write their answers
+
+
+def export_readings(spark: SparkSession, source_dir: str, output_dir: str | None = None, percent: int = 100,
+                    **filters) -> DataFrame:
+    path = output_dir or dashboard.scratch_output(spark, "export_readings")
+    return dashboard.export_readings(_clean(spark, source_dir), path, percent, **filters)
+
+
+def readings_by_continent(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                          continent_label: str | None = None) -> DataFrame:
+    path = output_dir or dashboard.scratch_output(spark, "readings_by_continent")
+    return dashboard.readings_by_continent(_clean(spark, source_dir), _aliases(spark, source_dir), path,
+                                           continent_label)
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str, **filters) -> DataFrame:
+    return dashboard.dashboard_refresh(_clean(spark, source_dir), **filters).as_long_table()
+
+
+def answer_request_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    path = output_dir or dashboard.scratch_output(spark, "answer_request_log")
+    return dashboard.answer_request_log(
+        _clean(spark, source_dir), _aliases(spark, source_dir), _requests(spark, source_dir), path
+    )
