@@ -31,6 +31,8 @@ from airlytics.operators import (
 from airlytics.operators.ingest import parse_readings
 from airlytics.plans import cleaning, dashboard, snapshot
 from airlytics.sources import tables
+from airlytics.streaming import readings as stream_readings
+from airlytics.streaming import requests as stream_requests
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,3 +360,77 @@ def answer_request_log(spark: SparkSession, source_dir: str, output_dir: str | N
     return dashboard.answer_request_log(
         _clean(spark, source_dir), _aliases(spark, source_dir), _requests(spark, source_dir), path
     )
+
+
+# Streams: each runs over what has arrived, then returns the table it keeps.
+
+
+def _raw_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_readings.raw_stream(spark, source_dir, f"{tables.RAW_READINGS}.parquet")
+
+
+def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    return state_dir or dashboard.scratch_output(spark, name)
+
+
+def stream_distinct_records(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = _stream_state(spark, "stream_distinct_records", state_dir)
+    query = stream_readings.start_distinct_records(
+        _raw_stream(spark, source_dir), state
+    )
+    query.awaitTermination()
+    return spark.read.schema(tables.RAW_READINGS_SCHEMA).parquet(
+        f"{state}/{stream_readings.DISTINCT_RECORDS}"
+    )
+
+
+def stream_limit_alerts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = _stream_state(spark, "stream_limit_alerts", state_dir)
+    query = stream_readings.start_limit_alerts(
+        _raw_stream(spark, source_dir),
+        _rules(spark, source_dir),
+        state,
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{state}/{stream_readings.LIMIT_ALERTS}")
+
+
+def _run_clean_stream(spark: SparkSession, source_dir: str, state_dir: str | None, name: str,
+                      threshold: float = 0.0) -> str:
+    state = _stream_state(spark, name, state_dir)
+    query = stream_readings.start_clean_readings(
+        _raw_stream(spark, source_dir),
+        tables.table_path(source_dir, tables.LIMIT_RULES),
+        state,
+        threshold,
+    )
+    query.awaitTermination()
+    return state
+
+
+def stream_clean_readings(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = _run_clean_stream(spark, source_dir, state_dir, "stream_clean_readings")
+    return stream_readings.current_table(spark, state, stream_readings.CLEAN)
+
+
+def stream_city_totals(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = _run_clean_stream(spark, source_dir, state_dir, "stream_city_totals")
+    return stream_readings.current_table(spark, state, stream_readings.CITY_TOTALS)
+
+
+def stream_exceedance_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                             threshold: float = 0.0) -> DataFrame:
+    state = _run_clean_stream(spark, source_dir, state_dir, "stream_exceedance_counts", threshold)
+    return stream_readings.current_table(spark, state, stream_readings.EXCEEDANCE)
+
+
+def stream_answer_requests(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    state = _run_clean_stream(spark, source_dir, state_dir, "stream_answer_requests")
+    query = stream_requests.start_answer_requests(
+        stream_requests.request_stream(spark, source_dir, f"{tables.API_REQUESTS}.parquet"),
+        state,
+        tables.table_path(source_dir, tables.COUNTRY_ALIASES),
+        state,
+    )
+    query.awaitTermination()
+    return stream_requests.answer_counts(spark, state)
