@@ -11,8 +11,10 @@ from airlytics.operators.ordering import with_global_position
 TOP_K = 100
 TOP_K_PER_GROUP = 10
 
-# Largest total first; equal totals by city in code-point order, null city last.
-CITY_ORDER = [F.desc("total"), F.asc_nulls_last("city")]
+
+def city_order() -> list:
+    """Largest total first; equal totals by city in code-point order, null city last."""
+    return [F.desc("total"), F.asc_nulls_last("city")]
 
 
 def city_totals(clean: DataFrame, **filters) -> DataFrame:
@@ -24,14 +26,14 @@ def city_totals(clean: DataFrame, **filters) -> DataFrame:
 def rank_cities(clean: DataFrame, **filters) -> DataFrame:
     """Every city group ranked by total, no shared ranks."""
     totals = city_totals(clean, **filters)
-    return with_global_position(totals, CITY_ORDER, name="rank").select("rank", "city", "total")
+    return with_global_position(totals, city_order(), name="rank").select("rank", "city", "total")
 
 
 def pareto_cities(clean: DataFrame, **filters) -> DataFrame:
     """Ranked cities with the running percentage of the grand total, one city at a time."""
     totals = city_totals(clean, **filters)
     grand = totals.select(F.sum("total")).scalar()
-    ranked = with_global_position(totals, CITY_ORDER, name="rank", running_sum_of="total")
+    ranked = with_global_position(totals, city_order(), name="rank", running_sum_of="total")
     return ranked.select(
         "rank",
         "city",
@@ -47,7 +49,7 @@ def pareto_by_country(clean: DataFrame) -> DataFrame:
         .groupBy(F.col("country_label").alias("country"), "city")
         .agg(F.sum("value").alias("total"))
     )
-    order = Window.partitionBy("country").orderBy(*CITY_ORDER)
+    order = Window.partitionBy("country").orderBy(*city_order())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     grand = F.sum("total").over(Window.partitionBy("country"))
     return totals.select(

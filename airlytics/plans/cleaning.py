@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import os
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ CLEAN_COLUMNS = [
 
 PROVENANCE = ["location", "source_name", "received_at"]
 
+# The same job written as one DuckDB query over the raw tables, with a brute-force
+# neighbour vote; an independent statement of what the clean rows are.
+CLEAN_READINGS_SQL = (Path(__file__).parent / "clean_readings.sql").read_text(encoding="utf-8")
+
 
 @dataclass
 class CleaningStages:
