@@ -33,14 +33,23 @@ def collapse_duplicates(df: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(parsed: DataFrame) -> DataFrame:
-    """Groups of rows that collapse into one reading, for groups of more than one row."""
+    """Groups of rows that collapse into one reading, for groups of more than one row.
+
+    Rows sharing a record_id are identical copies, so they are first counted
+    per (reading, record_id) with map-side partial counts; the second pass
+    then needs only one distinct count (sources) instead of expanding every
+    row once per distinct aggregate.
+    """
+    per_record = parsed.groupBy(*READING_IDENTITY, "record_id").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("source_name").alias("_source")
+    )
     return (
-        parsed.groupBy(*READING_IDENTITY)
+        per_record.groupBy(*READING_IDENTITY)
         .agg(
             F.min("record_id").alias("first_record_id"),
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("record_id").alias("records"),
-            F.countDistinct("source_name").alias("sources"),
+            F.sum("_copies").alias("rows"),
+            F.count(F.lit(1)).alias("records"),
+            F.countDistinct("_source").alias("sources"),
         )
         .where(F.col("rows") > 1)
         .select("first_record_id", "rows", "records", "sources")

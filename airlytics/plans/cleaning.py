@@ -97,19 +97,38 @@ def clean_readings_basic(raw: DataFrame, k: int = neighbors.K_NEIGHBORS) -> Data
     )
 
 
+def _is_candidate():
+    """Rows that lacked a city but had both coordinates before imputation."""
+    return F.col("imputed") | (
+        F.col("city").isNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+
+
 def _row_count(df: DataFrame):
     return df.select(F.count(F.lit(1))).scalar()
 
 
 def cleaning_report(stages: CleaningStages) -> DataFrame:
-    """One row of stage counts and the surviving pollutants, as scalar subqueries."""
+    """One row of stage counts and the surviving pollutants, as scalar subqueries.
+
+    The imputed rows are checkpointed first, so the parse and the neighbour
+    vote run once for all the counts.
+    """
     spark = stages.parsed.sparkSession
-    candidates = neighbors.candidates(stages.parsed)
+    imputed = cut_lineage(stages.imputed)
+    valid = valid_values(imputed)
+    stages = CleaningStages(
+        parsed=stages.parsed,
+        imputed=imputed,
+        valid=valid,
+        deduplicated=dedup.collapse_duplicates(valid.drop("imputed")),
+        rules=stages.rules,
+    )
     outliers = _row_count(stages.rejected)
     deduplicated = _row_count(stages.deduplicated)
     return spark.range(1).select(
-        _row_count(stages.parsed).alias("raw_rows"),
-        _row_count(candidates).alias("impute_candidates"),
+        _row_count(imputed).alias("raw_rows"),
+        imputed.select(F.count_if(_is_candidate())).scalar().alias("impute_candidates"),
         stages.imputed.select(F.count_if(F.col("imputed"))).scalar().alias("imputed_rows"),
         _row_count(stages.valid).alias("valid_value_rows"),
         deduplicated.alias("deduplicated_rows"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -89,7 +90,29 @@ def read_table(spark: SparkSession, base: str, name: str, schema: StructType) ->
 
 
 def read_raw_readings(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, RAW_READINGS, RAW_READINGS_SCHEMA)
+    """Raw readings, spread over the cluster's cores when the files give fewer splits.
+
+    Parsing is CPU-heavy (patterns on every text column), so an input stored
+    as a few large row groups would otherwise be parsed by a few tasks. Large
+    inputs already split into at least as many tasks as there are cores and
+    are read as they are, without a shuffle.
+    """
+    df = read_table(spark, base, RAW_READINGS, RAW_READINGS_SCHEMA)
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Hash ``df`` over the default parallelism by row position if it has fewer partitions.
+
+    The key is each row's position in the scan, which a retried scan task
+    reproduces. Because the key is not a function of the row's values, Spark
+    keeps later filters above the exchange instead of pushing them into the
+    few scan tasks, so parsing runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.monotonically_increasing_id())
+    return df
 
 
 def read_limit_rules(spark: SparkSession, base: str) -> DataFrame:
