@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlytics.operators import (
+    arrivals,
     boxplot,
     continent,
     dedup,
@@ -434,3 +435,7 @@ def stream_answer_requests(spark: SparkSession, source_dir: str, state_dir: str
     )
     query.awaitTermination()
     return stream_requests.answer_counts(spark, state)
+
+
+def arrival_delay_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.arrival_delay_by_source(_parsed(spark, source_dir))

@@ -60,3 +60,14 @@ def test_basic_variant_keeps_outliers_and_time_text(spark):
     assert sorted(basic) == [1, 3, 4, 5, 6, 7, 10, 11, 12]
     assert basic[3].last_updated == "2024-01-01T00:00:00Z"
     assert basic[12].last_updated == "not-a-date"
+
+
+def test_arrival_delay_by_source(spark):
+    from airlytics.operators.arrivals import arrival_delay_by_source
+    from airlytics.operators.ingest import parse_readings
+
+    # Arrival is 2024-01-02 00:00 for every hand-made row: 24 hours after the
+    # readable times, so none is later than a day; r12's time is unreadable.
+    out = {r.source_name: r for r in arrival_delay_by_source(parse_readings(raw(spark, ROWS))).collect()}
+    assert (out["a"].rows, out["a"].timed_rows, out["a"].late_rows) == (11, 10, 0)
+    assert out["a"].max_delay_hours == 24.0 and out["b"].rows == 1
