@@ -71,3 +71,12 @@ def approx_describe_by_country_pollutant(clean: DataFrame, accuracy: int = 10000
     return _nan_to_null(out, ["stddev"]).select(
         "country", "pollutant", "count", "mean", "stddev", "min", "max", "approx_median"
     )
+
+
+# Per (country, pollutant) statistics over a view of the clean readings.
+DESCRIBE_BY_COUNTRY_POLLUTANT_SQL = """
+SELECT country_label AS country, pollutant, avg("value") AS mean, median("value") AS median,
+       stddev_samp("value") AS stddev, max("value") AS max, min("value") AS min, count(*) AS count
+FROM clean_readings
+GROUP BY country_label, pollutant
+"""

@@ -63,3 +63,17 @@ def approx_distinct_cities_by_country(clean: DataFrame, rsd: float = 0.01) -> Da
             F.approx_count_distinct("city", rsd).alias("approx_cities"),
         )
     )
+
+
+# Every (country, city, pollutant, unit) combination with its row count.
+FACET_INDEX_SQL = """
+SELECT country_label AS country, city, pollutant, unit, count(*) AS readings
+FROM clean_readings
+GROUP BY country_label, city, pollutant, unit
+"""
+
+# Distinct countries numbered in code-point order.
+LIST_COUNTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS position, country
+FROM (SELECT DISTINCT country_label AS country FROM clean_readings WHERE country_label IS NOT NULL)
+"""

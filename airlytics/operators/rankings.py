@@ -134,3 +134,21 @@ def top_readings_by_country_pollutant(clean: DataFrame, k: int = TOP_K_PER_GROUP
 def time_series(clean: DataFrame, **filters) -> DataFrame:
     """Points of the time chart: every filtered row's time, value and city, unaggregated."""
     return filter_readings(clean, **filters).select("record_id", "last_updated", "value", "city")
+
+
+# City totals of the unfiltered clean readings.
+CITY_TOTALS_SQL = """
+SELECT city, sum("value") AS total, count(*) AS readings FROM clean_readings GROUP BY city
+"""
+
+# The 10 highest readings of every (country, pollutant).
+TOP_READINGS_BY_COUNTRY_POLLUTANT_SQL = """
+SELECT country, pollutant, rank, record_id, city, unit, "value", last_updated FROM (
+  SELECT country_label AS country, pollutant,
+         CAST(row_number() OVER (PARTITION BY country_label, pollutant ORDER BY "value" DESC, record_id) AS INTEGER)
+           AS rank,
+         record_id, city, unit, "value", last_updated
+  FROM clean_readings
+  WHERE country_label IS NOT NULL AND pollutant IS NOT NULL
+) WHERE rank <= 10
+"""

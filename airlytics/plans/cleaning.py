@@ -39,9 +39,28 @@ CLEAN_COLUMNS = [
 
 PROVENANCE = ["location", "source_name", "received_at"]
 
-# The same job written as one DuckDB query over the raw tables, with a brute-force
-# neighbour vote; an independent statement of what the clean rows are.
-CLEAN_READINGS_SQL = (Path(__file__).parent / "clean_readings.sql").read_text(encoding="utf-8")
+# The same job written as DuckDB queries over the raw tables, with a brute-force
+# neighbour vote: an independent statement of what the rows of each stage are.
+DEDUPLICATED_READINGS_SQL = (Path(__file__).parent / "deduplicated_readings.sql").read_text(encoding="utf-8")
+
+CLEAN_READINGS_SQL = f"""
+WITH deduplicated AS ({DEDUPLICATED_READINGS_SQL})
+SELECT d.record_id, d.country_code, d.city, d.coordinates, d.latitude, d.longitude, d.pollutant, d.unit,
+       d."value", d.last_updated, d.country_label
+FROM deduplicated d
+WHERE NOT EXISTS (
+  SELECT 1 FROM pollutant_limits r
+  WHERE r.unit = d.unit AND r.pollutant = d.pollutant AND d."value" > r.max_value
+)
+"""
+
+REJECTED_OUTLIERS_SQL = f"""
+WITH deduplicated AS ({DEDUPLICATED_READINGS_SQL})
+SELECT d.record_id, d.country_code, d.city, d.coordinates, d.latitude, d.longitude, d.pollutant, d.unit,
+       d."value", d.last_updated, d.country_label, r.max_value
+FROM deduplicated d
+JOIN pollutant_limits r ON r.unit = d.unit AND r.pollutant = d.pollutant AND d."value" > r.max_value
+"""
 
 
 @dataclass

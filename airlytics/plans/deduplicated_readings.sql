@@ -1,7 +1,7 @@
--- Clean readings from the raw table, written independently of the Spark plan
--- for use as a cross-check: parse, impute missing cities by a brute-force
--- 3-nearest-neighbour vote, keep value >= 0, collapse equal readings keeping
--- the smallest record_id, and drop readings above their unit-and-pollutant limit.
+-- Deduplicated readings from the raw table, written independently of the Spark
+-- plan for use as a cross-check: parse, impute missing cities by a brute-force
+-- 3-nearest-neighbour vote, keep value >= 0, and collapse equal readings keeping
+-- the smallest record_id. The limit rules are not applied yet.
 WITH missing_tokens(t) AS (
   VALUES (''), ('#N/A'), ('#N/A N/A'), ('#NA'), ('-1.#IND'), ('-1.#QNAN'), ('-NaN'), ('-nan'),
          ('1.#IND'), ('1.#QNAN'), ('<NA>'), ('N/A'), ('NA'), ('NULL'), ('NaN'), ('None'), ('n/a'),
@@ -90,10 +90,4 @@ deduplicated AS (
   GROUP BY country_code, city, coordinates, latitude, longitude, pollutant, unit, "value",
            last_updated_text, last_updated, country_label
 )
-SELECT d.record_id, d.country_code, d.city, d.coordinates, d.latitude, d.longitude, d.pollutant, d.unit,
-       d."value", d.last_updated, d.country_label
-FROM deduplicated d
-WHERE NOT EXISTS (
-  SELECT 1 FROM pollutant_limits r
-  WHERE r.unit = d.unit AND r.pollutant = d.pollutant AND d."value" > r.max_value
-)
+SELECT * FROM deduplicated
