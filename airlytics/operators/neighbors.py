@@ -221,11 +221,13 @@ def site_neighbors(parsed: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
     The four columns the search needs are read once and kept while both sides
     are derived from them.
     """
-    points = located(parsed).select(*SITE, "city", "record_id").persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept before filtering, so parsing is not pulled into the scan ahead of any re-spreading.
+    points = parsed.select(*SITE, "city", "record_id").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        located_points = located(points)
         return nearest_sites(
-            points.where(F.col("city").isNull()).select(*SITE),
-            voter_slots(points.where(F.col("city").isNotNull()), k),
+            located_points.where(F.col("city").isNull()).select(*SITE),
+            voter_slots(located_points.where(F.col("city").isNotNull()), k),
             k,
         )
     finally:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airlytics.operators import dedup, limits, neighbors
 from airlytics.operators.ingest import parse_readings
-from airlytics.runtime import cut_lineage
+from airlytics.runtime import cut_lineage, sized_broadcast
 from airlytics.sources import sinks, tables
 
 CLEAN_COLUMNS = [
@@ -123,39 +123,53 @@ def _is_candidate():
     )
 
 
-def _row_count(df: DataFrame):
-    return df.select(F.count(F.lit(1))).scalar()
-
-
 def cleaning_report(stages: CleaningStages) -> DataFrame:
-    """One row of stage counts and the surviving pollutants, as scalar subqueries.
+    """One row of stage counts and the surviving pollutants.
 
-    The imputed rows are checkpointed first, so the parse and the neighbour
-    vote run once for all the counts.
+    Every count comes from one aggregation over two tagged branches: the
+    imputed rows (with candidate, imputed and valid flags) and the
+    deduplicated rows (with a rule-breaking flag from the size-checked rules),
+    so each stage is computed once.
     """
-    spark = stages.parsed.sparkSession
-    imputed = cut_lineage(stages.imputed)
-    valid = valid_values(imputed)
-    stages = CleaningStages(
-        parsed=stages.parsed,
-        imputed=imputed,
-        valid=valid,
-        deduplicated=dedup.collapse_duplicates(valid.drop("imputed")),
-        rules=stages.rules,
+    imputed = stages.imputed
+    stage_rows = imputed.select(
+        F.lit(True).alias("_stage"),
+        _is_candidate().alias("_candidate"),
+        F.col("imputed").alias("_imputed"),
+        ((F.col("value") >= 0) & ~F.isnan("value")).alias("_valid"),
+        F.lit(None).cast("boolean").alias("_rejected"),
+        F.lit(None).cast("string").alias("_pollutant"),
+    )
+    rules = sized_broadcast(stages.rules.select("unit", "pollutant", "max_value"))
+    d = stages.deduplicated
+    flagged = d.join(rules, (d["unit"] == rules["unit"]) & (d["pollutant"] == rules["pollutant"]), "left")
+    dedup_rows = flagged.select(
+        F.lit(False).alias("_stage"),
+        F.lit(None).cast("boolean").alias("_candidate"),
+        F.lit(None).cast("boolean").alias("_imputed"),
+        F.lit(None).cast("boolean").alias("_valid"),
+        F.coalesce(d["value"] > rules["max_value"], F.lit(False)).alias("_rejected"),
+        d["pollutant"].alias("_pollutant"),
+    )
+    stage = F.col("_stage")
+    counts = stage_rows.unionByName(dedup_rows).agg(
+        F.count_if(stage).alias("raw_rows"),
+        F.count_if(stage & F.col("_candidate")).alias("impute_candidates"),
+        F.count_if(stage & F.col("_imputed")).alias("imputed_rows"),
+        F.count_if(stage & F.col("_valid")).alias("valid_value_rows"),
+        F.count_if(~stage).alias("deduplicated_rows"),
+        F.count_if(~stage & F.col("_rejected")).alias("outlier_rows"),
+        F.sort_array(F.collect_set(F.when(~stage & ~F.col("_rejected"), F.col("_pollutant")))).alias("pollutants"),
     )
-    outliers = _row_count(stages.rejected)
-    deduplicated = _row_count(stages.deduplicated)
-    return spark.range(1).select(
-        _row_count(imputed).alias("raw_rows"),
-        imputed.select(F.count_if(_is_candidate())).scalar().alias("impute_candidates"),
-        stages.imputed.select(F.count_if(F.col("imputed"))).scalar().alias("imputed_rows"),
-        _row_count(stages.valid).alias("valid_value_rows"),
-        deduplicated.alias("deduplicated_rows"),
-        outliers.alias("outlier_rows"),
-        (deduplicated - outliers).alias("final_rows"),
-        stages.clean.select(
-            F.sort_array(F.collect_set("pollutant"))
-        ).scalar().alias("pollutants"),
+    return counts.select(
+        "raw_rows",
+        "impute_candidates",
+        "imputed_rows",
+        "valid_value_rows",
+        "deduplicated_rows",
+        "outlier_rows",
+        (F.col("deduplicated_rows") - F.col("outlier_rows")).alias("final_rows"),
+        "pollutants",
     )
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -101,18 +101,26 @@ def read_raw_readings(spark: SparkSession, base: str) -> DataFrame:
     return spread(df)
 
 
+_spread_inputs: dict[tuple, DataFrame] = {}
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Hash ``df`` over the default parallelism by row position if it has fewer partitions.
+    """Spread ``df`` over the default parallelism if its scan has fewer splits than cores.
 
-    The key is each row's position in the scan, which a retried scan task
-    reproduces. Because the key is not a function of the row's values, Spark
-    keeps later filters above the exchange instead of pushing them into the
-    few scan tasks, so parsing runs on every core.
+    Only inputs smaller than one split per core take this path, so the spread
+    rows are kept in Spark's columnar cache for the application (keyed by the
+    input files). Filters on the cached rows run on every core instead of
+    being pushed into the few scan tasks. Inputs that already split into
+    enough tasks are read as they are, without a shuffle or a cache.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.monotonically_increasing_id())
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    key = (spark.sparkContext.applicationId, tuple(sorted(df.inputFiles())), df.schema.simpleString())
+    if key not in _spread_inputs:
+        _spread_inputs[key] = df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return _spread_inputs[key]
 
 
 def read_limit_rules(spark: SparkSession, base: str) -> DataFrame:
