@@ -17,9 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlytics.operators.filters import filter_readings
+from airlytics.operators.ordering import with_global_position
+from airlytics.runtime import cut_lineage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_IQR = 1.5
+BOX_COLUMNS = ("q1", "median", "q3", "lower_whisker", "upper_whisker")
+# Up to this many distinct values, a whole table's quantiles are found in one
+# window partition; above it, by range partitions with per-partition offsets.
+ONE_TASK_DISTINCT_VALUES = 1_000_000
 
 
 def _value_at(rank, cum, value):
@@ -31,8 +37,11 @@ def box_stats(df: DataFrame, keys: Sequence[str], with_outliers: bool = False) -
     """Per group of ``keys``: n, q1, median, q3 and whisker ends (and outlier count).
 
     All windows share one partitioning on ``keys``, so the grouping costs a
-    single shuffle of (value, count) pairs.
+    single shuffle of (value, count) pairs; a group's work grows with its
+    distinct values. ``keys`` must not be empty (see :func:`box_stats_whole`).
     """
+    if not keys:
+        raise ValueError("box_stats needs group keys; use box_stats_whole for a whole table")
     keys = list(keys)
     counts = df.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
     group = Window.partitionBy(*keys)
@@ -71,6 +80,56 @@ def box_stats(df: DataFrame, keys: Sequence[str], with_outliers: bool = False) -
     return counts.groupBy(*keys).agg(*aggs)
 
 
+def _position(p: float, n):
+    """Zero-based position p * n - 0.5, clamped to the first and last value."""
+    return F.least(F.greatest(F.lit(p) * n - F.lit(0.5), F.lit(0.0)), n - 1)
+
+
+def box_stats_whole(df: DataFrame, one_task_limit: int = ONE_TASK_DISTINCT_VALUES) -> DataFrame:
+    """Box statistics of all of ``df``'s values.
+
+    The distinct values are counted first. Within ``one_task_limit`` they are
+    ranked in one window partition, a bounded amount of work. Beyond it the
+    (value, count) rows are range-partitioned and numbered with per-partition
+    offsets, which gives each value's running count without one task seeing
+    them all; quartiles and whiskers are then plain aggregates.
+    """
+    counts = df.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("_c"))
+    if counts.limit(one_task_limit + 1).count() <= one_task_limit:
+        return box_stats(df.withColumn("_whole", F.lit(0)), ["_whole"]).drop("_whole")
+    running = with_global_position(counts, [F.col("value")], name="_pos", running_sum_of="_c", running_name="_cum")
+    total = running.select(F.sum("_c")).scalar()
+    cum, value = F.col("_cum"), F.col("value")
+    aggs = [F.coalesce(F.sum("_c"), F.lit(0)).alias("n")]
+    for name, p in QUARTILES.items():
+        h = _position(p, total)
+        aggs += [
+            _value_at(F.floor(h), cum, value).alias(f"_{name}_lo"),
+            _value_at(F.ceil(h), cum, value).alias(f"_{name}_hi"),
+        ]
+    quartiles = []
+    for name, p in QUARTILES.items():
+        h = _position(p, F.col("n"))
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        quartiles.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+    # One row, checkpointed so the whisker pass reads it instead of recomputing it.
+    q = cut_lineage(running.agg(*aggs).select("n", *quartiles))
+    q1, q3 = q.select("q1").scalar(), q.select("q3").scalar()
+    iqr = q3 - q1
+    whiskers = running.agg(
+        F.least(F.min(F.when(value >= q1 - F.lit(WHISKER_IQR) * iqr, value)), q1).alias("lower_whisker"),
+        F.greatest(F.max(F.when(value <= q3 + F.lit(WHISKER_IQR) * iqr, value)), q3).alias("upper_whisker"),
+    )
+    return whiskers.select(
+        q.select("n").scalar().alias("n"),
+        q1.alias("q1"),
+        q.select("median").scalar().alias("median"),
+        q3.alias("q3"),
+        "lower_whisker",
+        "upper_whisker",
+    )
+
+
 def box_summary(
     clean: DataFrame,
     country: str | None = None,
@@ -80,17 +139,16 @@ def box_summary(
 ) -> DataFrame:
     """One row of box statistics over the filtered values; n 0 and nulls when nothing matches."""
     kept = filter_readings(clean, country=country, city=city, pollutant=pollutant, unit=unit)
-    stats = box_stats(kept, [])
-    spark = clean.sparkSession
-    cols = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker"]
-    # Scalar subqueries keep the one-row shape when the input is empty.
-    return spark.range(1).select(
-        *[
-            (F.coalesce(stats.select(c).scalar(), F.lit(0)) if c == "n" else stats.select(c).scalar())
-            .cast("bigint" if c == "n" else "double")
-            .alias(c)
-            for c in cols
-        ]
+    stats = box_stats_whole(kept).select(
+        F.col("n").cast("bigint"),
+        *[F.col(c).cast("double").alias(c) for c in BOX_COLUMNS],
+    )
+    # An empty input has no group: fold in a zero row so the answer is one row with n 0.
+    zero = clean.sparkSession.range(1).select(
+        F.lit(0).cast("bigint").alias("n"), *[F.lit(None).cast("double").alias(c) for c in BOX_COLUMNS]
+    )
+    return stats.unionByName(zero).agg(
+        F.max("n").alias("n"), *[F.first(c, ignorenulls=True).alias(c) for c in BOX_COLUMNS]
     )
 
 
@@ -103,7 +161,7 @@ def box_outliers(
 ) -> DataFrame:
     """Filtered rows strictly beyond either whisker; reported, never removed."""
     kept = filter_readings(clean, country=country, city=city, pollutant=pollutant, unit=unit)
-    stats = box_stats(kept, [])
+    stats = box_stats_whole(kept)
     low = stats.select("lower_whisker").scalar()
     high = stats.select("upper_whisker").scalar()
     return kept.where((F.col("value") < low) | (F.col("value") > high)).select("record_id", "city", "value")

@@ -154,3 +154,14 @@ def test_degenerate_regressions(spark):
     assert (one.n, one.slope, one.intercept, one.r2) == (1, 0.0, 7.0, None)
     unknown = pivot.pollutant_regression(_xy(spark, [1.0, 2.0], [1.0, 2.0]), "x", "nope").first()
     assert (unknown.n, unknown.slope, unknown.intercept, unknown.r2) == (0, None, None, None)
+
+
+def test_whole_table_box_paths_agree(spark):
+    import random
+
+    rng = random.Random(11)
+    df = _values(spark, [float(rng.randint(0, 50)) for _ in range(200)] + [500.0, -3.0])
+    one_task = boxplot.box_stats_whole(df).first().asDict()
+    distributed = boxplot.box_stats_whole(df, one_task_limit=3).first().asDict()
+    assert one_task.keys() == distributed.keys()
+    assert all(one_task[k] == pytest.approx(distributed[k]) for k in one_task)
