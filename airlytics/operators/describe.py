@@ -80,3 +80,11 @@ SELECT country_label AS country, pollutant, avg("value") AS mean, median("value"
 FROM clean_readings
 GROUP BY country_label, pollutant
 """
+
+
+# Statistics of all clean values.
+DESCRIBE_VALUES_SQL = """
+SELECT avg("value") AS mean, median("value") AS median, stddev_samp("value") AS stddev,
+       max("value") AS max, min("value") AS min, count(*) AS count
+FROM clean_readings
+"""

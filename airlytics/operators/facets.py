@@ -77,3 +77,28 @@ LIST_COUNTRIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS position, country
 FROM (SELECT DISTINCT country_label AS country FROM clean_readings WHERE country_label IS NOT NULL)
 """
+
+
+# Distinct cities, pollutants and units (no filters) numbered in code-point order.
+LIST_CITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY city) AS INTEGER) AS position, city
+FROM (SELECT DISTINCT city FROM clean_readings WHERE city IS NOT NULL)
+"""
+
+LIST_POLLUTANTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY pollutant) AS INTEGER) AS position, pollutant
+FROM (SELECT DISTINCT pollutant FROM clean_readings WHERE pollutant IS NOT NULL)
+"""
+
+LIST_UNITS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY unit) AS INTEGER) AS position, unit
+FROM (SELECT DISTINCT unit FROM clean_readings WHERE unit IS NOT NULL)
+"""
+
+# Distinct cities per country; exact, which the estimate must equal at these sizes.
+APPROX_DISTINCT_CITIES_BY_COUNTRY_SQL = """
+SELECT country_label AS country, count(*) AS exact_rows, count(DISTINCT city) AS approx_cities
+FROM clean_readings
+WHERE country_label IS NOT NULL
+GROUP BY country_label
+"""

@@ -95,3 +95,34 @@ def outlier_rate_by_city(deduplicated: DataFrame, rules: DataFrame) -> DataFrame
         "city", "pollutant", "unit", "rows", "rejected",
         (F.col("rejected") / F.col("rows")).alias("rate"),
     )
+
+
+# Rejected rows per rule unit, zeros included, over a view of the deduplicated readings.
+OUTLIERS_BY_UNIT_SQL = """
+SELECT u.unit, count(d.unit) AS rejected_rows
+FROM (SELECT DISTINCT unit FROM pollutant_limits) u
+LEFT JOIN (
+  SELECT d.unit FROM deduplicated_readings d
+  JOIN pollutant_limits r ON r.unit = d.unit AND r.pollutant = d.pollutant AND d."value" > r.max_value
+) d ON d.unit = u.unit
+GROUP BY u.unit
+"""
+
+# Rule coverage of every (pollutant, unit) pair of the deduplicated readings.
+RULE_COVERAGE_SQL = """
+SELECT d.pollutant, d.unit, count(*) AS rows, bool_or(r.max_value IS NOT NULL) AS has_rule,
+       max(r.max_value) AS max_value, count(*) FILTER (WHERE d."value" > r.max_value) AS rejected
+FROM deduplicated_readings d
+LEFT JOIN pollutant_limits r ON r.unit = d.unit AND r.pollutant = d.pollutant
+GROUP BY d.pollutant, d.unit
+"""
+
+# Share of ruled readings per (city, pollutant, unit) that break their rule.
+OUTLIER_RATE_BY_CITY_SQL = """
+SELECT d.city, d.pollutant, d.unit, count(*) AS rows,
+       count(*) FILTER (WHERE d."value" > r.max_value) AS rejected,
+       (count(*) FILTER (WHERE d."value" > r.max_value)) / count(*) AS rate
+FROM deduplicated_readings d
+JOIN pollutant_limits r ON r.unit = d.unit AND r.pollutant = d.pollutant
+GROUP BY d.city, d.pollutant, d.unit
+"""

@@ -152,3 +152,20 @@ SELECT country, pollutant, rank, record_id, city, unit, "value", last_updated FR
   WHERE country_label IS NOT NULL AND pollutant IS NOT NULL
 ) WHERE rank <= 10
 """
+
+
+# All city groups ranked by total, largest first, null city last among ties.
+RANK_CITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, city ASC NULLS LAST) AS INTEGER) AS rank, city, total
+FROM (SELECT city, sum("value") AS total FROM clean_readings GROUP BY city)
+"""
+
+# Ranked cities with the running percentage of the grand total.
+PARETO_CITIES_SQL = """
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, city, total,
+       CASE WHEN sum(total) OVER () <> 0
+            THEN 100.0 * sum(total) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(total) OVER ()
+       END AS cumulative_percent
+FROM (SELECT city, sum("value") AS total FROM clean_readings GROUP BY city)
+WINDOW w AS (ORDER BY total DESC, city ASC NULLS LAST)
+"""

@@ -54,6 +54,16 @@ WHERE NOT EXISTS (
 )
 """
 
+def over_deduplicated(sql: str) -> str:
+    """``sql`` reading a view named deduplicated_readings, made standalone over the raw tables."""
+    return f"WITH deduplicated_readings AS ({DEDUPLICATED_READINGS_SQL}) {sql}"
+
+
+def over_clean(sql: str) -> str:
+    """``sql`` reading a view named clean_readings, made standalone over the raw tables."""
+    return f"WITH clean_readings AS ({CLEAN_READINGS_SQL}) {sql}"
+
+
 REJECTED_OUTLIERS_SQL = f"""
 WITH deduplicated AS ({DEDUPLICATED_READINGS_SQL})
 SELECT d.record_id, d.country_code, d.city, d.coordinates, d.latitude, d.longitude, d.pollutant, d.unit,
