@@ -149,6 +149,8 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
                 F.max("longitude").alias("lon1"),
                 F.count_if(~F.col("_voter")).alias("queries"),
                 F.approx_count_distinct(F.when(F.col("_voter"), F.struct(*SITE))).alias("voter_sites"),
+                F.percentile_approx(F.when(F.col("_voter"), F.col("latitude")), [0.05, 0.95]).alias("lat_core"),
+                F.percentile_approx(F.when(F.col("_voter"), F.col("longitude")), [0.05, 0.95]).alias("lon_core"),
             )
             .first()
         )
@@ -161,9 +163,12 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         final_size = extent * 1.001 + 1e-6
         if not math.isfinite(final_size):
             raise ValueError("coordinates span more than a double can hold")
-        # First cell: about one voter site per cell if sites were spread evenly.
-        # Clustered data settles most candidates in this round or the next.
-        area = max(stats["lat1"] - lat0, 1e-6) * max(stats["lon1"] - lon0, 1e-6)
+        # First cell: about one voter site per cell if sites were spread evenly
+        # over the central 90 percent of voter coordinates, so a few far-off
+        # coordinates cannot inflate it. Clustered data settles most candidates
+        # in this round or the next.
+        lat_core, lon_core = stats["lat_core"], stats["lon_core"]
+        area = max(lat_core[1] - lat_core[0], 1e-6) * max(lon_core[1] - lon_core[0], 1e-6)
         first_size = min(final_size, math.sqrt(area / stats["voter_sites"]))
         rounds = max(0, math.ceil(math.log(final_size / first_size, GROWTH)))
 
