@@ -3,7 +3,8 @@ import datetime as dt
 from airlytics.plans import cleaning
 from tests.helpers import raw, rules
 
-# Hand-made raw readings covering the cleaning rules; ids r1..r12 become 1..12.
+# Made-up raw readings for the test, with deliberately broken text (a missing-city
+# token, an unreadable time, negative and empty values, a unit without a rule).
 ROWS = [
     (1, "Alpha", "0.0, 0.0", "PM10", "a", "µg/m³", "10", "2024-01-01T00:00:00+00:00", "Brazil"),
     (2, "Alpha", "0.0, 0.0", "PM10", "b", "µg/m³", "10", "2024-01-01T00:00:00+00:00", "Brazil"),

@@ -1,3 +1,5 @@
+"""Parsing of delivered text; every value below is made up for the test, broken forms included."""
+
 import datetime as dt
 
 import pytest
