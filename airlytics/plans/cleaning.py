@@ -183,15 +183,18 @@ def cleaning_report(stages: CleaningStages) -> DataFrame:
     )
 
 
-def run_cleaning_job(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
+def run_cleaning_job(spark: SparkSession, source_dir: str, output_dir: str, csv_path: str | None = None
+                     ) -> dict[str, str]:
     """Clean the raw readings under ``source_dir`` and write every output under ``output_dir``.
 
-    Writes the clean table partitioned by pollutant, the rejected outliers and
+    Raw readings come from ``source_dir``, or from the CSV export at
+    ``csv_path`` when given. Writes the clean table partitioned by pollutant,
+    the rejected outliers and
     the cleaning report, then checks that no clean row breaks its limit. The
     deduplicated rows are checkpointed once so the three outputs share them.
     Every write replaces what an earlier run left.
     """
-    raw = tables.read_raw_readings(spark, source_dir)
+    raw = tables.read_raw_readings_csv(spark, csv_path) if csv_path else tables.read_raw_readings(spark, source_dir)
     rules = tables.read_limit_rules(spark, source_dir)
     stages = cleaning_stages(raw, rules)
     stages = CleaningStages(
@@ -218,9 +221,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean raw air-quality readings.")
     parser.add_argument("source_dir", help="folder holding air_readings and pollutant_limits")
     parser.add_argument("output_dir", help="folder for the clean snapshot and its reports")
+    parser.add_argument("--csv", help="read the raw readings from this CSV export instead")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("airlytics-clean").getOrCreate()
-    for name, path in run_cleaning_job(spark, args.source_dir, args.output_dir).items():
+    for name, path in run_cleaning_job(spark, args.source_dir, args.output_dir, args.csv).items():
         print(f"{name}: {path}")
 
 

@@ -11,6 +11,7 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -123,6 +124,48 @@ def spread(df: DataFrame) -> DataFrame:
     return _spread_inputs[key]
 
 
+# Header of the public CSV export -> column of the raw readings table.
+CSV_HEADERS = {
+    "Country Code": "country_code",
+    "City": "city",
+    "Location": "location",
+    "Coordinates": "coordinates",
+    "Pollutant": "pollutant",
+    "Source Name": "source_name",
+    "Unit": "unit",
+    "Value": "value",
+    "Last Updated": "last_updated",
+    "Country Label": "country_label",
+}
+
+
+def read_raw_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw readings from the CSV export, as the same raw table the Parquet reader gives.
+
+    Every field is read as text (no inference) and columns are selected by
+    header name, so their order in the file does not matter; a header the file
+    lacks gives a null column. The export has no record id or arrival time:
+    ``record_id`` numbers rows by their position in the scan and
+    ``received_at`` is null.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    present = set(df.columns)
+    return df.select(
+        F.monotonically_increasing_id().alias("record_id"),
+        *[
+            (F.col(f"`{header}`") if header in present else F.lit(None)).cast("string").alias(name)
+            for header, name in CSV_HEADERS.items()
+        ],
+        F.lit(None).cast("timestamp").alias("received_at"),
+    ).select(*RAW_READINGS_SCHEMA.fieldNames())
+
+
 def read_limit_rules(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, LIMIT_RULES, LIMIT_RULES_SCHEMA)
 

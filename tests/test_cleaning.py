@@ -72,3 +72,29 @@ def test_arrival_delay_by_source(spark):
     out = {r.source_name: r for r in arrival_delay_by_source(parse_readings(raw(spark, ROWS))).collect()}
     assert (out["a"].rows, out["a"].timed_rows, out["a"].late_rows) == (11, 10, 0)
     assert out["a"].max_delay_hours == 24.0 and out["b"].rows == 1
+
+
+# Made-up CSV export for the test: columns in another order, one quoted coordinate pair.
+CSV_TEXT = """City,Location,Coordinates,Pollutant,Source Name,Unit,Value,Last Updated,Country Label
+Alpha,r1,"0.0, 0.0",PM10,a,µg/m³,10,2024-01-01T00:00:00+00:00,Brazil
+Alpha,r2,"0.0, 0.0",PM10,b,µg/m³,10,2024-01-01T00:00:00+00:00,Brazil
+,r3,"0.5, 0.5",PM10,a,µg/m³,12,2024-01-01T00:00:00+00:00,Brazil
+Beta,r4,"10.0, 10.0",O3,a,ppm,0.21,2024-01-01T00:00:00+00:00,France
+"""
+
+
+def test_csv_export_reads_into_the_raw_table(spark, scratch):
+    import os
+
+    from airlytics.sources.tables import RAW_READINGS_SCHEMA, read_raw_readings_csv
+
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(CSV_TEXT)
+    raw_rows = read_raw_readings_csv(spark, path)
+    assert [(f.name, f.dataType) for f in raw_rows.schema] == [(f.name, f.dataType) for f in RAW_READINGS_SCHEMA]
+    assert raw_rows.count() == 4 and raw_rows.select("record_id").distinct().count() == 4
+    clean = cleaning.clean_readings(raw_rows, rules(spark)).collect()
+    # r1 and r2 collapse, r3 takes Alpha from its neighbours, r4 breaks the ppm O3 rule.
+    assert sorted((r.city, r.value) for r in clean) == [("Alpha", 10.0), ("Alpha", 12.0)]
+    assert all(r.country_code is None for r in clean)
