@@ -34,3 +34,9 @@ def clean_snapshot(spark: SparkSession, source_dir: str, refresh: bool = False)
             )
             _snapshots[key] = cut_lineage(clean)
         return _snapshots[key]
+
+
+def forget_snapshots() -> None:
+    """Forget every snapshot of this process, so the next request cleans afresh."""
+    with _lock:
+        _snapshots.clear()

@@ -176,3 +176,10 @@ def read_country_aliases(spark: SparkSession, base: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, API_REQUESTS, API_REQUESTS_SCHEMA)
+
+
+def release_spread_inputs() -> None:
+    """Drop the cached copies of small inputs kept by :func:`spread`."""
+    while _spread_inputs:
+        _, df = _spread_inputs.popitem()
+        df.unpersist()
