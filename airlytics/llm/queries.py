@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.llm import byte_bpe, language_id, mixing, quality, simhash
+from airlytics.llm import byte_bpe, language_id, mixing, quality, simhash, suffix_tree, weighted_sampling
 from airlytics.llm.tables import id_remainder, read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -83,3 +83,18 @@ def digests(coded: DataFrame) -> DataFrame:
         return F.sha2(F.col(column), 256).alias(f"{column}_sha256")
 
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), sha("ids"), sha("decoded"))
+
+
+def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model score of every document beside a plain word-count score.
+
+    Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
+    """
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
+    scored = suffix_tree.score_texts(_documents(spark, sf_dir).withColumn("learns", ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how near they are."""
+    return weighted_sampling.fingerprint_with_edits(_documents(spark, sf_dir))
