@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.llm import byte_bpe, language_id, mixing, quality, simhash, suffix_tree, weighted_sampling
+from airlytics.llm import (
+    byte_bpe,
+    language_id,
+    link_trust,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    suffix_tree,
+    weighted_sampling,
+)
 from airlytics.llm.tables import id_remainder, read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -98,3 +108,23 @@ def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how near they are."""
     return weighted_sampling.fingerprint_with_edits(_documents(spark, sf_dir))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one: query_id, rank, vec_id, score."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(vectors.withColumn("asks", F.col("vec_id") % 20 == 0), "asks", k=20)
+
+
+URL_RULES = (
+    link_trust.Rule("allow", "com"),
+    link_trust.Rule("block", "example.com", "/en/"),
+    link_trust.Rule("allow", "www.example.com", "/en/"),
+    link_trust.Rule("block", "net", "/es/"),
+    link_trust.Rule("block", "net", "/fr/"),
+)
+
+
+def filter_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Verdict on every page's URL: page_id, host, path, rule, verdict, trust, distrust."""
+    return link_trust.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"), URL_RULES)

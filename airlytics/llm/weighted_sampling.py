@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,26 +24,16 @@ from airlytics.llm.tables import WHITE_SPACE, written
 from airlytics.operators.ordering import with_global_position
 
 # Samples of a fingerprint: groups of samples that one aggregation draws, and samples in a group.
-GROUPS, GROUP_SAMPLES = 4, 16
+GROUPS, GROUP_SAMPLES = 4, 8
 SAMPLES = GROUPS * GROUP_SAMPLES
 # Hexadecimal digits of a sample in the fingerprint.
 DIGITS = 4
-# Steps in which the gamma distribution is tabulated.
-STEPS = 4096
-
-
-def gamma_quantiles(steps: int = STEPS) -> list[float]:
-    """Midpoint quantiles of the gamma distribution with shape 2 and scale 1."""
-    found, x = [], 0.01
-    for i in range(steps):
-        below = (i + 0.5) / steps
-        for _ in range(50):
-            move = (1 - (1 + x) * math.exp(-x) - below) / (x * math.exp(-x))
-            x = max(x - move, x / 2)
-            if abs(move) < 1e-13:
-                break
-        found.append(x)
-    return found
+# Polynomial for -ln(1 - x / 2^17), x from 0 to 2^16: within 1e-5.
+FACTOR_LOG = (
+    np.polynomial.Chebyshev.interpolate(lambda x: -np.log1p(-x / (1 << 17)), 5, domain=[0, 1 << 16])
+    .convert(kind=np.polynomial.Polynomial)
+    .coef.tolist()
+)
 
 
 def words(text: Column) -> Column:
@@ -50,14 +41,29 @@ def words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), WHITE_SPACE)
 
 
+def _gamma(bits: Column) -> Column:
+    """A gamma variable of shape 2 from 64 random bits: minus the logarithm of two uniform ones.
+
+    A uniform variable is a power of 1/2, found by counting zero bits, times a
+    factor in (1/2, 1]; only the factor's logarithm is computed, by a polynomial.
+    """
+    total = F.lit(-2 * math.log(2))
+    for at in (0, 32):
+        run = F.shiftrightunsigned(bits, at).bitwiseAND(0xFFFF).bitwiseOR(0x10000)
+        rest = F.shiftrightunsigned(bits, at + 16).bitwiseAND(0xFFFF).cast("double")
+        logarithm = F.lit(FACTOR_LOG[-1])
+        for coefficient in reversed(FACTOR_LOG[:-1]):
+            logarithm = logarithm * rest + coefficient
+        total = total + F.bit_count(run.bitwiseXOR(run - 1)) * math.log(2) + logarithm
+    return total
+
+
 def _sample_values(term: Column, number: Column, weights: list[Column]) -> list[Column]:
-    """The value that ``term`` reaches in sample ``number`` for each of its ``weights`` (as logarithms)."""
-    quantiles = gamma_quantiles()
-    spread, scale = F.lit(quantiles), F.lit([math.log(x) for x in quantiles])
-    drawn = F.xxhash64(term, number)
-    r = F.get(spread, drawn.bitwiseAND(STEPS - 1))
-    log_c = F.get(scale, F.shiftrightunsigned(drawn, 12).bitwiseAND(STEPS - 1))
-    beta = F.shiftrightunsigned(drawn, 24) / float(1 << 40)
+    """The value that ``term`` reaches in sample ``number`` at each of its ``weights`` (as logarithms)."""
+    first = F.xxhash64(term, number)
+    second = F.xxhash64(first)
+    r, log_c = _gamma(first) + 1e-9, F.ln(_gamma(second) + 1e-9)
+    beta = F.shiftrightunsigned(F.xxhash64(second), 11) / float(1 << 53)
     return [log_c - r * (F.floor(weight / r + beta) - beta + 1) for weight in weights]
 
 
@@ -93,7 +99,7 @@ def fingerprints(texts: DataFrame, keys: list[str], first: str, second: str) ->
     for k in range(GROUP_SAMPLES):
         number = F.col("_group") * GROUP_SAMPLES + k
         values = _sample_values(F.col("_term"), number, [F.col("_one"), F.col("_two")])
-        least += [F.min(value).alias(f"_{name}{k}") for name, value in zip(("a", "b"), values, strict=True)]
+        least += [F.min(value).alias(f"_{name}{k}") for name, value in zip("ab", values, strict=True)]
     drawn = grouped.groupBy(*keys, "_group").agg(*least)
     parts = [F.concat(*[_digits(F.col(f"_{name}{k}")) for k in range(GROUP_SAMPLES)]).alias(name) for name in "ab"]
     drawn = drawn.select(*keys, F.struct("_group", *parts).alias("_part"))
