@@ -16,6 +16,7 @@ import base64
 import re
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -91,31 +92,32 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        memo, out = self.memo, []
+        get, out = self.memo.get, []
         for stretch in _STRETCH.findall(text):
-            ids = memo.get(stretch)
-            if ids is None:
-                ids = self._stretch_ids(stretch)
-                if len(stretch) <= MEMO_LENGTH:
-                    if len(memo) >= MEMO_ENTRIES:
-                        memo.clear()
-                    memo[stretch] = ids
+            if (ids := get(stretch)) is None:
+                pre_tokens = self.pattern.findall(stretch)
+                ids = b"".join([get(x) or self._pre_token_ids(x) for x in pre_tokens])
+                if len(pre_tokens) > 1:
+                    self._remember(stretch, ids)
             out.append(ids)
         return b"".join(out)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.by_id.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    def _stretch_ids(self, stretch: str) -> bytes:
-        ids: list[int] = []
-        for pre_token in self.pattern.findall(stretch):
-            piece = pre_token.encode("utf-8", "replace")
-            index = self.lookup(piece)
-            if self.tokens[index] == piece:
-                ids.append(self.ids[index])
-            else:
-                ids += self._merge(piece)
-        return np.array(ids, "<u4").tobytes()
+    def _pre_token_ids(self, pre_token: str) -> bytes:
+        piece = pre_token.encode("utf-8", "replace")
+        index = self.lookup(piece)
+        found = [self.ids[index]] if self.tokens[index] == piece else self._merge(piece)
+        ids = pack(f"<{len(found)}I", *found)
+        self._remember(pre_token, ids)
+        return ids
+
+    def _remember(self, text: str, ids: bytes) -> None:
+        if len(text) <= MEMO_LENGTH:
+            if len(self.memo) >= MEMO_ENTRIES:
+                self.memo.clear()
+            self.memo[text] = ids
 
     def _merge(self, piece: bytes) -> list[int]:
         """Merge neighbours of lowest rank (leftmost first) until no pair is in the vocabulary."""
