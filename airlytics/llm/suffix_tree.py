@@ -14,6 +14,7 @@ a block asks for the counts of its words through one join.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ from airlytics.llm.tables import written
 
 # Stands for the end of a text; no word can hold a line break.
 END = b"\n"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 # Alphabet: frequent words, endings, and one symbol for the words with any other ending.
 WORDS, ENDINGS = 400, 400
 # A context longer than one symbol holds only the most frequent symbols: this many by length.
@@ -43,6 +44,15 @@ _BLOCKS = (
 )
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """Tokens byte by byte: first the lowest byte of each, last the highest, which is nearly always zero."""
+    return zlib.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+
+
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts: distinct words once (hash, ending, count in texts that are learned from), texts as indexes."""
     task = TaskContext.get().partitionId()
@@ -77,7 +87,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [hashes],
             [endings],
             [counts.astype(np.int32)],
-            [np.concatenate(texts).tobytes()],
+            [_packed(np.concatenate(texts))],
         ]
         return pa.record_batch([pa.array(x, field.type) for x, field in zip(columns, schema, strict=True)], schema)
 
@@ -166,7 +176,8 @@ def _follow_counts(alphabet: Alphabet) -> Callable[[Iterator[pa.RecordBatch]], I
         for batch in batches:
             for row in range(batch.num_rows):
                 block = _Block(batch, row)
-                learned = np.repeat(block.learns, block.lengths)
+                learns = batch.column("learns")[row].values.to_numpy(zero_copy_only=False)
+                learned = np.repeat(learns.astype(bool), block.lengths)
                 symbols, place = alphabet.symbols(block.words, block.endings)[block.tokens][learned], block.place[learned]
                 for length, context, at in _contexts(symbols, place, size):
                     tables[length] += np.bincount(context * size + symbols[at], minlength=len(tables[length])).astype(np.int32)
@@ -191,9 +202,9 @@ class _Block:
         def values(name: str) -> np.ndarray:
             return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
 
-        self.learns, self.lengths = values("learns").astype(bool), values("lengths")
+        self.lengths = values("lengths")
         self.words, self.endings = values("words"), values("endings")
-        self.tokens = np.frombuffer(batch.column("tokens")[row].as_py(), np.uint32)
+        self.tokens = _unpacked(batch.column("tokens")[row].as_py())
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]]).astype(np.int64)
         self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.lengths)
 
@@ -305,6 +316,6 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
                     }
                 )
 
-    return blocks.join(answers, "block", "left").mapInArrow(
+    return blocks.drop("learns", "counts").join(answers, "block", "left").mapInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
