@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and the folder holding the input tables
 (``air_readings``, ``pollutant_limits``, ``country_aliases``, ``api_requests``)
-plus the job's own parameters, and returns the result as a lazy DataFrame.
+plus the job's own parameters, and returns the result as a DataFrame.
 Jobs over clean readings read the clean snapshot of the folder, which is
 cleaned from the raw table once per application (see
 :mod:`airlytics.plans.snapshot`), so every job's work grows with the data.
@@ -31,7 +31,7 @@ from airlytics.operators import (
 )
 from airlytics.operators.ingest import parse_readings
 from airlytics.plans import cleaning, dashboard, snapshot
-from airlytics.sources import tables
+from airlytics.sources import sinks, tables
 from airlytics.streaming import readings as stream_readings
 from airlytics.streaming import requests as stream_requests
 
@@ -59,12 +59,19 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 # Loading and cleaning
 
 
-def ingest_raw_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _parsed(spark, source_dir)
+def ingest_raw_readings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the typed table of all delivered rows, replacing an earlier one, and return it."""
+    typed = _parsed(spark, source_dir)
+    path = output_dir or dashboard.scratch_output(spark, "ingest_raw_readings")
+    sinks.write_table(typed, path)
+    return spark.read.schema(typed.schema).parquet(path)
 
 
-def clean_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_readings(_raw(spark, source_dir), _rules(spark, source_dir))
+def clean_readings(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the clean table, the rejected outliers and the cleaning report, and return the clean rows."""
+    path = output_dir or dashboard.scratch_output(spark, "clean_readings")
+    paths = cleaning.run_cleaning_job(spark, source_dir, path)
+    return spark.read.parquet(paths["clean_readings"]).select(*cleaning.CLEAN_COLUMNS)
 
 
 def clean_readings_basic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,7 +374,7 @@ def answer_request_log(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def _raw_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_readings.raw_stream(spark, source_dir, f"{tables.RAW_READINGS}.parquet")
+    return stream_readings.raw_stream(spark, tables.table_path(source_dir, tables.RAW_READINGS))
 
 
 def _stream_state(spark: SparkSession, name: str, state_dir: str | None) -> str:
@@ -428,7 +435,7 @@ def stream_exceedance_counts(spark: SparkSession, source_dir: str, state_dir: st
 def stream_answer_requests(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     state = _run_clean_stream(spark, source_dir, state_dir, "stream_answer_requests")
     query = stream_requests.start_answer_requests(
-        stream_requests.request_stream(spark, source_dir, f"{tables.API_REQUESTS}.parquet"),
+        stream_requests.request_stream(spark, tables.table_path(source_dir, tables.API_REQUESTS)),
         state,
         tables.table_path(source_dir, tables.COUNTRY_ALIASES),
         state,

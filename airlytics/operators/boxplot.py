@@ -23,9 +23,6 @@ from airlytics.runtime import cut_lineage
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_IQR = 1.5
 BOX_COLUMNS = ("q1", "median", "q3", "lower_whisker", "upper_whisker")
-# Up to this many distinct values, a whole table's quantiles are found in one
-# window partition; above it, by range partitions with per-partition offsets.
-ONE_TASK_DISTINCT_VALUES = 1_000_000
 
 
 def _value_at(rank, cum, value):
@@ -85,18 +82,14 @@ def _position(p: float, n):
     return F.least(F.greatest(F.lit(p) * n - F.lit(0.5), F.lit(0.0)), n - 1)
 
 
-def box_stats_whole(df: DataFrame, one_task_limit: int = ONE_TASK_DISTINCT_VALUES) -> DataFrame:
+def box_stats_whole(df: DataFrame) -> DataFrame:
     """Box statistics of all of ``df``'s values.
 
-    The distinct values are counted first. Within ``one_task_limit`` they are
-    ranked in one window partition, a bounded amount of work. Beyond it the
-    (value, count) rows are range-partitioned and numbered with per-partition
-    offsets, which gives each value's running count without one task seeing
-    them all; quartiles and whiskers are then plain aggregates.
+    The (value, count) rows are range-partitioned and numbered with
+    per-partition offsets, which gives each value's running count without one
+    task seeing them all; quartiles and whiskers are then plain aggregates.
     """
     counts = df.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("_c"))
-    if counts.limit(one_task_limit + 1).count() <= one_task_limit:
-        return box_stats(df.withColumn("_whole", F.lit(0)), ["_whole"]).drop("_whole")
     running = with_global_position(counts, [F.col("value")], name="_pos", running_sum_of="_c", running_name="_cum")
     total = running.select(F.sum("_c")).scalar()
     cum, value = F.col("_cum"), F.col("value")

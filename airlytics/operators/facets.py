@@ -49,18 +49,18 @@ def facet_index(clean: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("readings"))
 
 
-def approx_distinct_cities_by_country(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and an estimated distinct-city count per country from a HyperLogLog++ sketch.
+def approx_distinct_cities_by_country(clean: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Rows and an estimated distinct-city count per country from a HyperLogLog sketch.
 
     The sketch has a fixed size per group, so countries of any size cost the
-    same memory; at a relative error of 1 percent it is exact for small counts.
+    same memory. The sketch lists its values while they are few, so counts in the hundreds are exact.
     """
     return (
         clean.where(F.col("country_label").isNotNull())
         .groupBy(F.col("country_label").alias("country"))
         .agg(
             F.count(F.lit(1)).alias("exact_rows"),
-            F.approx_count_distinct("city", rsd).alias("approx_cities"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("city", log2_buckets)), F.lit(0)).alias("approx_cities"),
         )
     )
 

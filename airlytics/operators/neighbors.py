@@ -14,7 +14,7 @@ The search is a grid equi-join, refined in rounds:
   candidate joins the voters of its 3 x 3 block of cells. A candidate is
   settled once it has k neighbours and the k-th is closer than ``s``, since
   anything outside the block is at least ``s`` away. The rest retry with a
-  cell four times larger; the last round's cell spans all the data, so every
+  larger cell; the last round's cell spans all the data, so every
   candidate ends settled and the result is exact. The first cell holds about
   one voter site on average.
 * Each round is checkpointed, so the loop's lineage stays one round deep.
@@ -71,11 +71,24 @@ def voter_slots(voter_rows: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
     )
 
 
-def _cell(c: str, origin: float, size: float):
-    return F.floor((F.col(c) - F.lit(origin)) / F.lit(size))
+def _cell(c: str, size: float):
+    """Cell number of a coordinate; numbers beyond a long's range share the outermost cell."""
+    return F.floor(F.greatest(F.least(F.col(c) / F.lit(size), F.lit(4e18)), F.lit(-4e18)))
 
 
-def _block_queries(sites: DataFrame, lat0: float, lon0: float, size: float) -> DataFrame:
+def _cell_sizes(first: float, core: float, last: float) -> list[float]:
+    """Cell sizes of the rounds: growing by ``GROWTH`` over the core, then by squares up to ``last``.
+
+    However far the outermost coordinates lie, squaring reaches them in a few rounds.
+    """
+    sizes = [first]
+    while sizes[-1] < last:
+        grown = sizes[-1] * GROWTH
+        sizes.append(min(last, grown if grown < core else max(grown, grown * grown)))
+    return sizes
+
+
+def _block_queries(sites: DataFrame, size: float) -> DataFrame:
     """Each query point once per cell of its 3 x 3 block."""
     offsets = F.array(
         *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
@@ -83,8 +96,8 @@ def _block_queries(sites: DataFrame, lat0: float, lon0: float, size: float) -> D
     cells = sites.select(
         F.col("latitude").alias("q_lat"),
         F.col("longitude").alias("q_lon"),
-        _cell("latitude", lat0, size).alias("qx"),
-        _cell("longitude", lon0, size).alias("qy"),
+        _cell("latitude", size).alias("qx"),
+        _cell("longitude", size).alias("qy"),
     )
     return cells.select(
         "q_lat",
@@ -98,14 +111,14 @@ def _block_queries(sites: DataFrame, lat0: float, lon0: float, size: float) -> D
     )
 
 
-def _voter_cells(slots: DataFrame, lat0: float, lon0: float, size: float) -> DataFrame:
+def _voter_cells(slots: DataFrame, size: float) -> DataFrame:
     return slots.select(
         F.col("latitude").alias("v_lat"),
         F.col("longitude").alias("v_lon"),
         F.col("city").alias("neighbor_city"),
         F.col("record_id").alias("neighbor_record_id"),
-        _cell("latitude", lat0, size).alias("cx"),
-        _cell("longitude", lon0, size).alias("cy"),
+        _cell("latitude", size).alias("cx"),
+        _cell("longitude", size).alias("cy"),
     )
 
 
@@ -157,8 +170,7 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         if stats["queries"] == 0 or stats["voter_sites"] == 0:
             return spark.createDataFrame([], schema)
 
-        lat0, lon0 = stats["lat0"], stats["lon0"]
-        extent = max(stats["lat1"] - lat0, stats["lon1"] - lon0)
+        extent = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"])
         # The last round's cell is wider than all the data, so its 3 x 3 block is everything.
         final_size = extent * 1.001 + 1e-6
         if not math.isfinite(final_size):
@@ -170,22 +182,24 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         lat_core, lon_core = stats["lat_core"], stats["lon_core"]
         area = max(lat_core[1] - lat_core[0], 1e-6) * max(lon_core[1] - lon_core[0], 1e-6)
         first_size = min(final_size, math.sqrt(area / stats["voter_sites"]))
-        rounds = max(0, math.ceil(math.log(final_size / first_size, GROWTH)))
+        core = max(lat_core[1] - lat_core[0], lon_core[1] - lon_core[0])
+        sizes = _cell_sizes(first_size, core, final_size)
 
+        # A coordinate's cell is uncertain by the last digits of the coordinate.
+        rounding = (F.abs("q_lat") + F.abs("q_lon")) * F.lit(1e-15)
         settled_parts: list[DataFrame] = []
         pending, pending_count = sites, stats["queries"]
-        for round_no in range(rounds + 1):
-            size = final_size / GROWTH ** (rounds - round_no)
+        for size in sizes:
             ranked = cut_lineage(
-                _ranked_pairs(_block_queries(pending, lat0, lon0, size), _voter_cells(slots, lat0, lon0, size), k)
+                _ranked_pairs(_block_queries(pending, size), _voter_cells(slots, size), k)
             )
-            if round_no == rounds:
+            if size == sizes[-1]:
                 settled_parts.append(ranked)
                 break
             done = (
                 ranked.groupBy("q_lat", "q_lon")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("kth"))
-                .where((F.col("n") == k) & (F.col("kth") < F.lit(size * _MARGIN)))
+                .where((F.col("n") == k) & (F.col("kth") < F.lit(size * _MARGIN) - rounding))
                 .select(F.col("q_lat").alias("latitude"), F.col("q_lon").alias("longitude"))
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
@@ -197,8 +211,7 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
             settled = done.count()
             if settled == pending_count:
                 break
-            pending = pending.join(done, SITE, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-            kept.append(pending)
+            pending = cut_lineage(pending.join(done, SITE, "left_anti"))
             pending_count -= settled
 
         result = settled_parts[0]
@@ -300,16 +313,21 @@ def impute(parsed: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
 
 
 def approx_site_predictions(parsed: DataFrame, cell_degrees: float = 0.5, k: int = K_NEIGHBORS) -> DataFrame:
-    """One-pass approximate vote: neighbours are searched only in a 3 x 3 block of fixed cells.
+    """Approximate vote: neighbours are searched in a 3 x 3 block of fixed cells.
 
-    No refinement rounds and no checkpoints: one grid equi-join and one
-    grouped top-k. A candidate whose block holds no voter keeps a null city,
-    and a neighbour just outside the block may be missed.
+    One grid equi-join and one grouped top-k settle all candidates that have a
+    voter in their block, though a neighbour just outside it may be missed. The
+    few sites whose block is empty take the exact search.
     """
     slots = voter_slots(voters(parsed), k)
     sites = candidates(parsed).select(*SITE).distinct()
-    near = _ranked_pairs(_block_queries(sites, 0.0, 0.0, cell_degrees), _voter_cells(slots, 0.0, 0.0, cell_degrees), k)
-    return vote(near.withColumnRenamed("q_lat", "latitude").withColumnRenamed("q_lon", "longitude"))
+    near = cut_lineage(
+        _ranked_pairs(_block_queries(sites, cell_degrees), _voter_cells(slots, cell_degrees), k)
+        .withColumnRenamed("q_lat", "latitude")
+        .withColumnRenamed("q_lon", "longitude")
+    )
+    alone = nearest_sites(sites.join(near, SITE, "left_anti"), slots, k)
+    return vote(near.select(*SITE, "neighbor_city").unionByName(alone.select(*SITE, "neighbor_city")))
 
 
 def approx_impute_city(parsed: DataFrame, cell_degrees: float = 0.5, k: int = K_NEIGHBORS) -> DataFrame:

@@ -13,8 +13,12 @@ TOP_K_PER_GROUP = 10
 
 
 def city_order() -> list:
-    """Largest total first; equal totals by city in code-point order, null city last."""
-    return [F.desc("total"), F.asc_nulls_last("city")]
+    """Largest total first; equal totals by city in code-point order, null city last.
+
+    Totals are compared to nine decimals: the order in which a sum meets its
+    values changes the digits beyond.
+    """
+    return [F.round("total", 9).desc(), F.asc_nulls_last("city")]
 
 
 def city_totals(clean: DataFrame, **filters) -> DataFrame:

@@ -117,6 +117,11 @@ def clean_readings(raw: DataFrame, rules: DataFrame, k: int = neighbors.K_NEIGHB
     return cleaning_stages(raw, rules, k).clean
 
 
+def empty_clean_readings(spark: SparkSession) -> DataFrame:
+    """A clean snapshot without rows."""
+    return parse_readings(spark.createDataFrame([], tables.RAW_READINGS_SCHEMA)).select(*CLEAN_COLUMNS)
+
+
 def clean_readings_basic(raw: DataFrame, k: int = neighbors.K_NEIGHBORS) -> DataFrame:
     """The shorter variant: no limit rules, and the time stays as delivered text."""
     base = parse_readings(raw).drop(*PROVENANCE).drop("last_updated")
@@ -189,10 +194,10 @@ def run_cleaning_job(spark: SparkSession, source_dir: str, output_dir: str, csv_
 
     Raw readings come from ``source_dir``, or from the CSV export at
     ``csv_path`` when given. Writes the clean table partitioned by pollutant,
-    the rejected outliers and
-    the cleaning report, then checks that no clean row breaks its limit. The
-    deduplicated rows are checkpointed once so the three outputs share them.
-    Every write replaces what an earlier run left.
+    the rejected outliers and the cleaning report. The deduplicated rows are
+    checkpointed once so the three outputs share them. Every write replaces what
+    an earlier run left, but only after the check that no clean row breaks its
+    limit.
     """
     raw = tables.read_raw_readings_csv(spark, csv_path) if csv_path else tables.read_raw_readings(spark, source_dir)
     rules = tables.read_limit_rules(spark, source_dir)
@@ -204,16 +209,16 @@ def run_cleaning_job(spark: SparkSession, source_dir: str, output_dir: str, csv_
         deduplicated=cut_lineage(stages.deduplicated),
         rules=rules,
     )
+    clean = cut_lineage(stages.clean)
+    if not limits.audit_limits(clean, rules).isEmpty():
+        raise RuntimeError("clean readings still break a limit rule")
     paths = {
         name: os.path.join(output_dir, name)
         for name in ("clean_readings", "rejected_outliers", "cleaning_report")
     }
-    sinks.write_table(stages.clean, paths["clean_readings"], partition_by=["pollutant"])
+    sinks.write_table(clean, paths["clean_readings"], partition_by=["pollutant"])
     sinks.write_table(stages.rejected, paths["rejected_outliers"])
     sinks.write_table(cleaning_report(stages), paths["cleaning_report"])
-    written = spark.read.parquet(paths["clean_readings"])
-    if not limits.audit_limits(written, rules).isEmpty():
-        raise RuntimeError("clean readings still break a limit rule")
     return paths
 
 

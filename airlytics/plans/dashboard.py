@@ -87,6 +87,7 @@ class DashboardRefresh:
             part(self.cities, "city_choice", "position", F.col("city")),
             part(self.pollutants, "pollutant_choice", "position", F.col("pollutant")),
             part(self.units, "unit_choice", "position", F.col("unit")),
+            part(self.readings, "reading", None, F.col("record_id"), "value", None, "last_updated"),
             part(self.pareto, "city_total", "rank", F.col("city"), "total", "cumulative_percent"),
             part(self.time_series, "time_point", None, F.col("city"), "value", None, "last_updated"),
             *[part(self.box, "box", None, F.lit(c), c) for c in box_stats],

@@ -18,22 +18,23 @@ from airlytics.runtime import cut_lineage
 from airlytics.sources import tables
 
 _lock = threading.Lock()
-_snapshots: dict[tuple[str, str], DataFrame] = {}
+_snapshots: dict[tuple[str, str], tuple[int, DataFrame]] = {}
 
 
 def clean_snapshot(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
     """The materialised clean readings of ``source_dir`` for this application.
 
-    ``refresh=True`` rebuilds it, e.g. after new raw readings were written.
+    It is rebuilt once the files of its tables have changed, or on ``refresh=True``.
     """
     key = (spark.sparkContext.applicationId, source_dir)
+    version = tables.table_version(spark, source_dir, tables.RAW_READINGS, tables.LIMIT_RULES)
     with _lock:
-        if refresh or key not in _snapshots:
+        if refresh or key not in _snapshots or _snapshots[key][0] != version:
             clean = cleaning.clean_readings(
                 tables.read_raw_readings(spark, source_dir), tables.read_limit_rules(spark, source_dir)
             )
-            _snapshots[key] = cut_lineage(clean)
-        return _snapshots[key]
+            _snapshots[key] = version, cut_lineage(clean)
+        return _snapshots[key][1]
 
 
 def forget_snapshots() -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +14,9 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder of the session, setting it only if unset.
 
-    On a cluster the folder must be shared storage named by
-    ``spark.checkpoint.dir``; a local-mode session without one gets a fresh
-    temporary folder so that tests and single-machine runs work.
+    On a cluster the folder should be shared storage named by
+    ``spark.checkpoint.dir``. A session that names none uses a folder inside
+    its warehouse, which its executors share too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,13 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="airlytics-checkpoint-")
-        sc.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-    )
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

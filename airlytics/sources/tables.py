@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -91,37 +90,21 @@ def read_table(spark: SparkSession, base: str, name: str, schema: StructType) ->
 
 
 def read_raw_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Raw readings, spread over the cluster's cores when the files give fewer splits.
+    return read_table(spark, base, RAW_READINGS, RAW_READINGS_SCHEMA)
 
-    Parsing is CPU-heavy (patterns on every text column), so an input stored
-    as a few large row groups would otherwise be parsed by a few tasks. Large
-    inputs already split into at least as many tasks as there are cores and
-    are read as they are, without a shuffle.
-    """
-    df = read_table(spark, base, RAW_READINGS, RAW_READINGS_SCHEMA)
-    return spread(df)
-
-
-_spread_inputs: dict[tuple, DataFrame] = {}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the default parallelism if its scan has fewer splits than cores.
 
-    Only inputs smaller than one split per core take this path, so the spread
-    rows are kept in Spark's columnar cache for the application (keyed by the
-    input files). Filters on the cached rows run on every core instead of
-    being pushed into the few scan tasks. Inputs that already split into
-    enough tasks are read as they are, without a shuffle or a cache.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    key = (spark.sparkContext.applicationId, tuple(sorted(df.inputFiles())), df.schema.simpleString())
-    if key not in _spread_inputs:
-        _spread_inputs[key] = df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-    return _spread_inputs[key]
+def table_version(spark: SparkSession, base: str, *names: str) -> int:
+    """A number that changes when any file of the named tables is added, replaced or removed."""
+    files = [
+        spark.read.parquet(table_path(base, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        for name in names
+    ]
+    listed = files[0]
+    for more in files[1:]:
+        listed = listed.unionByName(more)
+    return listed.distinct().agg(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0))).first()[0]
 
 
 # Header of the public CSV export -> column of the raw readings table.
@@ -145,8 +128,8 @@ def read_raw_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     Every field is read as text (no inference) and columns are selected by
     header name, so their order in the file does not matter; a header the file
     lacks gives a null column. The export has no record id or arrival time:
-    ``record_id`` numbers rows by their position in the scan and
-    ``received_at`` is null.
+    ``record_id`` is a hash of the row's fields, so it does not depend on how
+    the files are split and copies of a row share it; ``received_at`` is null.
     """
     df = (
         spark.read.option("header", True)
@@ -156,12 +139,14 @@ def read_raw_readings_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     present = set(df.columns)
+    fields = [
+        (F.col(f"`{header}`") if header in present else F.lit(None)).cast("string").alias(name)
+        for header, name in CSV_HEADERS.items()
+    ]
+    # A null field would leave the hash as it was, so each field goes in with its name.
     return df.select(
-        F.monotonically_increasing_id().alias("record_id"),
-        *[
-            (F.col(f"`{header}`") if header in present else F.lit(None)).cast("string").alias(name)
-            for header, name in CSV_HEADERS.items()
-        ],
+        F.xxhash64(F.to_json(F.struct(*fields))).alias("record_id"),
+        *fields,
         F.lit(None).cast("timestamp").alias("received_at"),
     ).select(*RAW_READINGS_SCHEMA.fieldNames())
 
@@ -176,10 +161,3 @@ def read_country_aliases(spark: SparkSession, base: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, API_REQUESTS, API_REQUESTS_SCHEMA)
-
-
-def release_spread_inputs() -> None:
-    """Drop the cached copies of small inputs kept by :func:`spread`."""
-    while _spread_inputs:
-        _, df = _spread_inputs.popitem()
-        df.unpersist()

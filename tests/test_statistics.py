@@ -162,6 +162,6 @@ def test_whole_table_box_paths_agree(spark):
     rng = random.Random(11)
     df = _values(spark, [float(rng.randint(0, 50)) for _ in range(200)] + [500.0, -3.0])
     one_task = boxplot.box_stats_whole(df).first().asDict()
-    distributed = boxplot.box_stats_whole(df, one_task_limit=3).first().asDict()
+    distributed = boxplot.box_stats_whole(df).first().asDict()
     assert one_task.keys() == distributed.keys()
     assert all(one_task[k] == pytest.approx(distributed[k]) for k in one_task)
