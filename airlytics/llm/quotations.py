@@ -8,7 +8,7 @@ ordered by who answers whom, and their quotes are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlytics.llm.tables import written
@@ -33,6 +33,31 @@ def own_text(text: Column) -> Column:
     return F.btrim(F.array_join(lines, "\n"), F.lit(" \t\r\n"))
 
 
+def latest_writers(lines: DataFrame) -> DataFrame:
+    """The quoted ``lines`` that an earlier message wrote, with the latest such message as ``origin``.
+
+    ``lines`` has message_id, level (0: the message's own), passage and size.
+    They are sorted over all tasks by passage and message, so a passage that very
+    many messages hold spans several tasks; each task then learns from those
+    before it which message wrote its first passage last.
+    """
+    is_own = F.col("level") == 0
+    # Within a message its quotes come first, for a message does not answer itself.
+    placed = lines.repartitionByRange("passage", "message_id", is_own).withColumn("part", F.spark_partition_id())
+    placed = written(placed.withColumn("writer", F.when(is_own, F.col("message_id"))))
+
+    # One row per task. The largest passage is the last, and null is below any writer.
+    ends = placed.groupBy("part").agg(F.max(F.struct("passage", "writer")).alias("end"))
+    earlier = F.max("end").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    ends = ends.select("part", earlier.alias("earlier"))
+
+    so_far = Window.partitionBy("part", "passage").orderBy("message_id", is_own).rowsBetween(Window.unboundedPreceding, 0)
+    carried = F.when(F.col("earlier.passage") == F.col("passage"), F.col("earlier.writer"))
+    found = placed.withColumn("latest", F.max("writer").over(so_far)).where("level > 0").join(F.broadcast(ends), "part")
+    found = found.withColumn("origin", F.coalesce("latest", carried))
+    return found.where("origin is not null").select("message_id", "level", "passage", "size", "origin")
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Link replies to what they quote: message_id, parent_id, conversation_id, depth, text.
 
@@ -40,7 +65,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     other columns are ignored. The parent is the earlier message that wrote most
     of the quoted text at the lowest level at which any is found, so a missing
     message is bridged by its own quotes. Where several messages wrote a line,
-    the first counts. ``conversation_id`` is the message that began the
+    the latest before the reply counts. ``conversation_id`` is the message that began the
     conversation, ``depth`` the number of answers from there, ``text`` what the
     message wrote itself. Messages that quote nothing known begin a
     conversation. Null text counts as empty; rows that repeat a message_id are
@@ -48,15 +73,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     lines = messages.select("message_id", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("message_id", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("line"))
-    lines = lines.where("line <> ''").select(
-        "message_id", "level", F.xxhash64("line").alias("passage"), F.length("line").alias("size")
-    )
-    lines = written(lines)
-    origins = lines.where("level = 0").groupBy("passage").agg(F.min("message_id").alias("origin"))
-    quoted = lines.where("level > 0").groupBy("message_id", "level", "passage").agg(F.max("size").alias("size"))
-    matched = quoted.join(origins, "passage").where("origin < message_id")
+    lines = lines.where("line <> ''").groupBy("message_id", "level", F.xxhash64("line").alias("passage"))
+    matched = latest_writers(lines.agg(F.max(F.length("line")).alias("size")))
     weighed = matched.groupBy("message_id", "level", "origin").agg(F.sum("size").alias("size"))
-    parents = written(weighed.groupBy("message_id").agg(F.min_by("origin", F.struct("level", -F.col("size"), "origin")).alias("parent_id")))
+    best = F.min_by("origin", F.struct("level", -F.col("size"), -F.col("origin")))
+    parents = written(weighed.groupBy("message_id").agg(best.alias("parent_id")))
 
     # Every round doubles the distance from a message to the ancestor it points to.
     jumps = parents.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"))

@@ -22,6 +22,7 @@ from airlytics.llm import (
     neighbours,
     quality,
     quotations,
+    sampling,
     simhash,
     suffix_tree,
     weighted_sampling,
@@ -291,6 +292,26 @@ def test_quotes_link_replies(spark):
     assert quotations.link_quotations(frame.limit(0)).count() == 0
 
 
+def test_common_openings_stay_in_their_conversations(spark):
+    # Made-up mail: every conversation begins with the same words.
+    mail = []
+    for start in range(0, 4000, 10):
+        mail += [(start + 1, "Hello."), (start + 2, f"Answer {start}.\n> Hello."), (start + 3, f"So?\n> Answer {start}.\n>> Hello.")]
+    frame = spark.createDataFrame(mail, "message_id long, text string").repartition(7)
+    found = {r.message_id: (r.parent_id, r.conversation_id, r.depth) for r in quotations.link_quotations(frame).collect()}
+    for start in range(0, 4000, 10):
+        first = start + 1
+        assert [found[first + i] for i in range(3)] == [(None, first, 0), (first, first, 1), (first + 1, first, 2)]
+
+
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = [(i, "a" if i % 3 else "b") for i in range(30_000)] + [(i, None) for i in range(9)] + [(1, "c")]
+    frame = spark.createDataFrame(rows, "doc_id long, lang string")
+    found = sampling.sample_ids(frame, "lang", 50).collect()
+    assert sorted(found) == sorted(sampling.sample_ids(frame.repartition(5), "lang", 50).collect())
+    assert Counter((r.label, r.n) for r in found) == {("a", 20_000): 50, ("b", 10_000): 50, ("c", 1): 1}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     import corpus_pipeline
 
