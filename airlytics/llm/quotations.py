@@ -80,20 +80,29 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = written(weighed.groupBy("message_id").agg(best.alias("parent_id")))
 
     # Every round doubles the distance from a message to the ancestor it points to.
-    jumps = parents.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"))
+    # Messages that point to the beginning of their conversation are settled and take part no more.
+    moving = parents.select(
+        "message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("depth"), F.lit(False).alias("settled")
+    )
+    jumps = moving.where("settled")
     while True:
-        further = jumps.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more"))
-        jumps = written(
-            jumps.join(further, "ancestor", "left").select(
+        further = jumps.unionByName(moving).select(
+            F.col("message_id").alias("ancestor"),
+            F.col("ancestor").alias("next"),
+            F.col("depth").alias("more"),
+            F.col("settled").alias("ends"),
+        )
+        moved = written(
+            moving.join(further, "ancestor", "left").select(
                 "message_id",
                 F.coalesce("next", "ancestor").alias("ancestor"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
+                F.coalesce("ends", F.lit(True)).alias("settled"),
             )
         )
-        if jumps.where("moved").isEmpty():
+        jumps, moving = jumps.unionByName(moved.where("settled")), moved.where("not settled")
+        if moving.isEmpty():
             break
-        jumps = jumps.drop("moved")
     links = parents.join(jumps, "message_id").select("message_id", "parent_id", "ancestor", "depth")
     return messages.select("message_id", own_text(F.col("text")).alias("text")).join(links, "message_id", "left").select(
         "message_id",

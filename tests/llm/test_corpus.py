@@ -304,6 +304,13 @@ def test_common_openings_stay_in_their_conversations(spark):
         assert [found[first + i] for i in range(3)] == [(None, first, 0), (first, first, 1), (first + 1, first, 2)]
 
 
+def test_long_conversations_are_followed_to_their_beginning(spark):
+    # Made-up mail: one conversation of 37 messages, each answering the one before.
+    mail = [(1, "Line 1")] + [(i, f"Line {i}\n> Line {i - 1}") for i in range(2, 38)]
+    found = quotations.link_quotations(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert sorted((r.message_id, r.conversation_id, r.depth) for r in found) == [(i, 1, i - 1) for i in range(1, 38)]
+
+
 def test_samples_are_bounded_and_repeatable(spark):
     rows = [(i, "a" if i % 3 else "b") for i in range(30_000)] + [(i, None) for i in range(9)] + [(1, "c")]
     frame = spark.createDataFrame(rows, "doc_id long, lang string")
