@@ -8,7 +8,7 @@ exactly, so another case, spacing or Unicode form matches no rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlytics.runtime import sized_broadcast
@@ -49,10 +49,9 @@ def audit_limits(readings: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy(*RULE_KEYS, "max_value")
         .agg(F.count(F.lit(1)).alias("violations"))
     )
-    total = per_rule.select(F.sum("violations")).scalar()
-    return per_rule.select(
-        "unit", "pollutant", "max_value", "violations", total.cast("bigint").alias("total_violations")
-    )
+    # At most one row per rule is left, so one window over all of them is small.
+    total = F.sum("violations").over(Window.partitionBy())
+    return per_rule.select("unit", "pollutant", "max_value", "violations", total.alias("total_violations"))
 
 
 def outliers_by_unit(rejected: DataFrame, rules: DataFrame) -> DataFrame:

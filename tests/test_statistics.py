@@ -4,8 +4,19 @@ import math
 import pytest
 
 from airlytics.functions.stats import regularized_beta
-from airlytics.operators import boxplot, describe, exceedance, pivot, ttest
-from tests.helpers import clean_rows
+from airlytics.operators import (
+    boxplot,
+    dedup,
+    describe,
+    exceedance,
+    limits,
+    neighbors,
+    pivot,
+    rankings,
+    ttest,
+)
+from airlytics.operators.ingest import parse_readings
+from tests.helpers import clean_rows, raw, rules
 
 
 def _values(spark, values, country="X", pollutant="P", city="c"):
@@ -156,12 +167,78 @@ def test_degenerate_regressions(spark):
     assert (unknown.n, unknown.slope, unknown.intercept, unknown.r2) == (0, None, None, None)
 
 
-def test_whole_table_box_paths_agree(spark):
+def test_whole_table_box_equals_grouped_box(spark):
     import random
 
     rng = random.Random(11)
     df = _values(spark, [float(rng.randint(0, 50)) for _ in range(200)] + [500.0, -3.0])
-    one_task = boxplot.box_stats_whole(df).first().asDict()
-    distributed = boxplot.box_stats_whole(df).first().asDict()
-    assert one_task.keys() == distributed.keys()
-    assert all(one_task[k] == pytest.approx(distributed[k]) for k in one_task)
+    whole = boxplot.box_stats_whole(df).first().asDict()
+    grouped = boxplot.box_summary_by_city_pollutant(df).first().asDict()
+    assert whole["n"] == 202
+    assert all(whole[k] == pytest.approx(grouped[k]) for k in whole)
+
+
+def test_each_country_has_its_own_correlations_and_regressions(spark):
+    t = dt.datetime(2024, 1, 1)
+    points = {"A": [(1.0, 2.0), (2.0, 4.0), (3.0, 5.0)], "B": [(1.0, 9.0), (2.0, 7.0), (4.0, 3.0)]}
+    rows = []
+    for country, pairs in points.items():
+        for i, pair in enumerate(pairs):
+            rows += [(len(rows) + k, f"{country}{i}", country, name, "u", v, t) for k, (name, v) in enumerate(zip("xy", pair))]
+    # A pollutant that only one country reports, at one city, leaves that country one complete row.
+    rows += [(90, "c", "C", "x", "u", 1.0, t), (91, "c", "C", "z", "u", 2.0, t), (92, "d", "C", "x", "u", 5.0, t)]
+    df = clean_rows(spark, rows)
+
+    r = {(c.country, c.pollutant_x, c.pollutant_y): (c.n, c.r) for c in pivot.correlation_by_country(df).collect()}
+    assert r["A", "x", "y"] == (3, pytest.approx(0.981981, abs=1e-6))
+    assert r["B", "x", "y"] == (3, pytest.approx(-1.0))
+    assert r["C", "x", "z"] == (1, None)
+    assert len(r) == 12
+
+    lines = {(c.country, c.pollutant_x, c.pollutant_y): c for c in pivot.regression_by_country(df).collect()}
+    assert len(lines) == 6
+    assert (lines["B", "x", "y"].slope, lines["B", "x", "y"].intercept) == (pytest.approx(-2.0), pytest.approx(11.0))
+    assert lines["A", "x", "y"].r2 == pytest.approx(0.964286, abs=1e-6)
+
+
+def test_pareto_by_country(spark):
+    df = clean_rows(spark, [(1, "a", "X", "P", "u", 0.1), (2, "a", "X", "P", "u", 0.2), (3, "b", "X", "P", "u", 0.3),
+                            (4, "c", "X", "P", "u", 0.6), (5, "a", "Y", "P", "u", 7.0), (6, "a", None, "P", "u", 9.0)])
+    found = {(r.country, r.rank): (r.city, r.cumulative_percent) for r in rankings.pareto_by_country(df).collect()}
+    assert found == {
+        ("X", 1): ("c", pytest.approx(50.0)),
+        ("X", 2): ("a", pytest.approx(75.0)),
+        ("X", 3): ("b", pytest.approx(100.0)),
+        ("Y", 1): ("a", pytest.approx(100.0)),
+    }
+
+
+def test_time_series_keeps_every_filtered_row(spark):
+    t = dt.datetime(2024, 5, 1)
+    df = clean_rows(spark, [(1, "a", "X", "P", "u", 1.0, t), (2, "a", "X", "P", "u", 1.0, t), (3, "b", "X", "Q", "u", 2.0, t)])
+    assert sorted(map(tuple, rankings.time_series(df, pollutant="P").collect())) == [(1, t, 1.0, "a"), (2, t, 1.0, "a")]
+
+
+def test_audit_counts_violations_per_rule(spark):
+    df = clean_rows(spark, [(1, "a", "X", "PM10", "ppm", 0.5), (2, "a", "X", "PM10", "ppm", 0.6),
+                            (3, "a", "X", "PM10", "ppm", 9.0), (4, "a", "X", "CO", "ppm", 41.0), (5, "a", "X", "CO", "ppb", 99.0)])
+    found = sorted(map(tuple, limits.audit_limits(df, rules(spark)).collect()))
+    assert found == [("ppm", "CO", 40.0, 1, 3), ("ppm", "PM10", 0.5, 2, 3)]
+    assert limits.audit_limits(df.where("record_id = 1"), rules(spark)).isEmpty()
+
+
+def test_duplicate_groups(spark):
+    at = "2024-01-01T00:00:00+00:00"
+    rows = [(5, "a", "1, 1", "PM10", "s1", "u", "3", at, "X"), (5, "a", "1, 1", "PM10", "s1", "u", "3", at, "X"),
+            (4, "a", "1, 1", "PM10", "s2", "u", "3", at, "X"), (6, "a", "1, 1", "PM10", "s1", "u", "4", at, "X")]
+    found = dedup.duplicate_groups(parse_readings(raw(spark, rows))).collect()
+    assert [tuple(r) for r in found] == [(4, 3, 2, 2)]
+
+
+def test_cross_border_imputations(spark):
+    at = "2024-01-01T00:00:00+00:00"
+    rows = [(i, "a", f"1, {i}", "PM10", "s", "u", "3", at, "X") for i in (1, 2, 3)]
+    rows += [(i, "b", f"50, {i}", "PM10", "s", "u", "3", at, "Y") for i in (11, 12, 13)]
+    rows += [(20, None, "1, 2.5", "PM10", "s", "u", "3", at, "Y"), (21, None, "50, 12.5", "PM10", "s", "u", "3", at, "Y")]
+    found = neighbors.cross_border_imputations(parse_readings(raw(spark, rows))).collect()
+    assert [tuple(r) for r in found] == [(20, "Y", "a", ["X"])]
