@@ -13,7 +13,7 @@ def distinct_values(df: DataFrame, column: str, name: str | None = None) -> Data
     """Distinct non-null values of ``column``, numbered from 1 in code-point order."""
     name = name or column
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
-    return with_global_position(values, [F.col(name)]).select("position", name)
+    return with_global_position(values, [F.col(name)]).select(F.col("position").cast("int"), name)
 
 
 def list_countries(clean: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def with_global_position(
     running_sum_of: str | None = None,
     running_name: str = "running_total",
 ) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` (which must break every tie).
+    """Add ``name`` = 1, 2, ... (bigint) in ``order`` (which must break every tie).
 
     With ``running_sum_of``, also add ``running_name``: the sum of that column
     over the row and every row before it, one row at a time. The sorted copy is
@@ -58,7 +58,7 @@ def with_global_position(
         ),
     )
     out = ranked.join(F.broadcast(offsets), _PID)
-    out = out.withColumn(name, (F.col("_n_before") + F.col(_LOCAL) + 1).cast("int"))
+    out = out.withColumn(name, F.col("_n_before") + F.col(_LOCAL) + 1)
     if running_sum_of is not None:
         local = Window.partitionBy(_PID).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, 0)
         out = out.withColumn(running_name, F.col("_s_before") + F.sum(running_sum_of).over(local))

@@ -30,7 +30,7 @@ def city_totals(clean: DataFrame, **filters) -> DataFrame:
 def rank_cities(clean: DataFrame, **filters) -> DataFrame:
     """Every city group ranked by total, no shared ranks."""
     totals = city_totals(clean, **filters)
-    return with_global_position(totals, city_order(), name="rank").select("rank", "city", "total")
+    return with_global_position(totals, city_order(), name="rank").select(F.col("rank").cast("int"), "city", "total")
 
 
 def pareto_cities(clean: DataFrame, **filters) -> DataFrame:
@@ -39,7 +39,7 @@ def pareto_cities(clean: DataFrame, **filters) -> DataFrame:
     grand = totals.select(F.sum("total")).scalar()
     ranked = with_global_position(totals, city_order(), name="rank", running_sum_of="total")
     return ranked.select(
-        "rank",
+        F.col("rank").cast("int"),
         "city",
         "total",
         F.when(grand != 0, F.lit(100.0) * F.col("running_total") / grand).alias("cumulative_percent"),
