@@ -1,23 +1,14 @@
-"""Box plot statistics: quartiles at position p * n - 0.5 and 1.5 IQR whiskers.
-
-A quantile p is the value at zero-based position ``h = p * n - 0.5`` of the
-sorted values, interpolated linearly between neighbours and clamped to the
-first and last value (Hyndman and Fan's definition 5, which box-plot
-libraries use). Spark's ``percentile`` uses definition 7, so the positions are
-computed here: values are first reduced to (value, count) pairs per group,
-then a running count over those pairs locates any position. Work per group
-grows with its number of distinct values, not its number of rows.
-"""
+"""Box plot statistics: exact quartiles and 1.5 IQR whiskers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.operators.filters import filter_readings
-from airlytics.operators.ordering import with_global_position
+from airlytics.operators.quantiles import beside, exact_quantiles
 from airlytics.runtime import cut_lineage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -25,102 +16,22 @@ WHISKER_IQR = 1.5
 BOX_COLUMNS = ("q1", "median", "q3", "lower_whisker", "upper_whisker")
 
 
-def _value_at(rank, cum, value):
-    """The value at zero-based ``rank``: the smallest value whose running count exceeds it."""
-    return F.min(F.when(cum > rank, value))
-
-
-def box_stats(df: DataFrame, keys: Sequence[str], with_outliers: bool = False) -> DataFrame:
-    """Per group of ``keys``: n, q1, median, q3 and whisker ends (and outlier count).
+def box_stats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``: n, quartiles, whisker ends and the number of values beyond them.
 
-    All windows share one partitioning on ``keys``, so the grouping costs a
-    single shuffle of (value, count) pairs; a group's work grows with its
-    distinct values. ``keys`` must not be empty (see :func:`box_stats_whole`).
-    """
-    if not keys:
-        raise ValueError("box_stats needs group keys; use box_stats_whole for a whole table")
-    keys = list(keys)
-    counts = df.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*keys)
-    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(group))
-
-    n = F.col("_n")
-    cum = F.col("_cum")
-    value = F.col("value")
-    for name, p in QUARTILES.items():
-        h = F.least(F.greatest(F.lit(p) * n - F.lit(0.5), F.lit(0.0)), n - 1)
-        lo, hi = F.floor(h), F.ceil(h)
-        v_lo = _value_at(lo, cum, value).over(group)
-        v_hi = _value_at(hi, cum, value).over(group)
-        counts = counts.withColumn(name, v_lo + (h - lo) * (v_hi - v_lo))
-
-    iqr = F.col("q3") - F.col("q1")
-    low_fence = F.col("q1") - F.lit(WHISKER_IQR) * iqr
-    high_fence = F.col("q3") + F.lit(WHISKER_IQR) * iqr
-    counts = counts.withColumn(
-        "lower_whisker", F.least(F.min(F.when(value >= low_fence, value)).over(group), F.col("q1"))
-    ).withColumn(
-        "upper_whisker", F.greatest(F.max(F.when(value <= high_fence, value)).over(group), F.col("q3"))
-    )
-    aggs = [
-        F.first("_n").alias("n"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.first("lower_whisker").alias("lower_whisker"),
-        F.first("upper_whisker").alias("upper_whisker"),
-    ]
-    if with_outliers:
-        beyond = (value < F.col("lower_whisker")) | (value > F.col("upper_whisker"))
-        aggs.append(F.coalesce(F.sum(F.when(beyond, F.col("_c"))), F.lit(0)).alias("outliers"))
-    return counts.groupBy(*keys).agg(*aggs)
-
-
-def _position(p: float, n):
-    """Zero-based position p * n - 0.5, clamped to the first and last value."""
-    return F.least(F.greatest(F.lit(p) * n - F.lit(0.5), F.lit(0.0)), n - 1)
-
-
-def box_stats_whole(df: DataFrame) -> DataFrame:
-    """Box statistics of all of ``df``'s values.
-
-    The (value, count) rows are range-partitioned and numbered with
-    per-partition offsets, which gives each value's running count without one
-    task seeing them all; quartiles and whiskers are then plain aggregates.
+    A whisker ends at the farthest value within 1.5 IQR of its quartile. Without
+    keys the result is one row for all of ``df``. Null values are ignored.
     """
-    counts = df.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("_c"))
-    running = with_global_position(counts, [F.col("value")], name="_pos", running_sum_of="_c", running_name="_cum")
-    total = running.select(F.sum("_c")).scalar()
-    cum, value = F.col("_cum"), F.col("value")
-    aggs = [F.coalesce(F.sum("_c"), F.lit(0)).alias("n")]
-    for name, p in QUARTILES.items():
-        h = _position(p, total)
-        aggs += [
-            _value_at(F.floor(h), cum, value).alias(f"_{name}_lo"),
-            _value_at(F.ceil(h), cum, value).alias(f"_{name}_hi"),
-        ]
-    quartiles = []
-    for name, p in QUARTILES.items():
-        h = _position(p, F.col("n"))
-        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
-        quartiles.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
-    # One row, checkpointed so the whisker pass reads it instead of recomputing it.
-    q = cut_lineage(running.agg(*aggs).select("n", *quartiles))
-    q1, q3 = q.select("q1").scalar(), q.select("q3").scalar()
-    iqr = q3 - q1
-    whiskers = running.agg(
-        F.least(F.min(F.when(value >= q1 - F.lit(WHISKER_IQR) * iqr, value)), q1).alias("lower_whisker"),
-        F.greatest(F.max(F.when(value <= q3 + F.lit(WHISKER_IQR) * iqr, value)), q3).alias("upper_whisker"),
-    )
-    return whiskers.select(
-        q.select("n").scalar().alias("n"),
-        q1.alias("q1"),
-        q.select("median").scalar().alias("median"),
-        q3.alias("q3"),
-        "lower_whisker",
-        "upper_whisker",
+    values = df.where(F.col("value").isNotNull())
+    quartiles = exact_quantiles(values, keys, QUARTILES)
+    value, reach = F.col("value"), F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1"))
+    low, high = value < F.col("q1") - reach, value > F.col("q3") + reach
+    whiskers = beside(values.select(*keys, "value"), quartiles, keys, ["q1", "q3"]).groupBy(*keys).agg(
+        F.least(F.min(F.when(~low, value)), F.min("q1")).alias("lower_whisker"),
+        F.greatest(F.max(F.when(~high, value)), F.max("q3")).alias("upper_whisker"),
+        F.count_if(low | high).alias("outliers"),
     )
+    return beside(quartiles, cut_lineage(whiskers), keys, ["lower_whisker", "upper_whisker", "outliers"])
 
 
 def box_summary(
@@ -132,17 +43,7 @@ def box_summary(
 ) -> DataFrame:
     """One row of box statistics over the filtered values; n 0 and nulls when nothing matches."""
     kept = filter_readings(clean, country=country, city=city, pollutant=pollutant, unit=unit)
-    stats = box_stats_whole(kept).select(
-        F.col("n").cast("bigint"),
-        *[F.col(c).cast("double").alias(c) for c in BOX_COLUMNS],
-    )
-    # An empty input has no group: fold in a zero row so the answer is one row with n 0.
-    zero = clean.sparkSession.range(1).select(
-        F.lit(0).cast("bigint").alias("n"), *[F.lit(None).cast("double").alias(c) for c in BOX_COLUMNS]
-    )
-    return stats.unionByName(zero).agg(
-        F.max("n").alias("n"), *[F.first(c, ignorenulls=True).alias(c) for c in BOX_COLUMNS]
-    )
+    return box_stats(kept, []).select("n", *BOX_COLUMNS)
 
 
 def box_outliers(
@@ -154,7 +55,7 @@ def box_outliers(
 ) -> DataFrame:
     """Filtered rows strictly beyond either whisker; reported, never removed."""
     kept = filter_readings(clean, country=country, city=city, pollutant=pollutant, unit=unit)
-    stats = box_stats_whole(kept)
+    stats = box_stats(kept, [])
     low = stats.select("lower_whisker").scalar()
     high = stats.select("upper_whisker").scalar()
     return kept.where((F.col("value") < low) | (F.col("value") > high)).select("record_id", "city", "value")
@@ -162,7 +63,7 @@ def box_outliers(
 
 def box_summary_by_city_pollutant(clean: DataFrame) -> DataFrame:
     """Box statistics and outlier count for every (city, pollutant, unit)."""
-    return box_stats(clean, ["city", "pollutant", "unit"], with_outliers=True).select(
+    return box_stats(clean, ["city", "pollutant", "unit"]).select(
         "city", "pollutant", "unit", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )
 

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.operators.filters import filter_readings
+from airlytics.operators.quantiles import exact_quantiles
+
+
+STATISTICS = ("mean", "median", "stddev", "max", "min", "count")
 
 
 def summary_columns(value: str = "value") -> list[Column]:
@@ -35,21 +39,21 @@ def _nan_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def describe_values(clean: DataFrame, country: str | None = None, pollutant: str | None = None) -> DataFrame:
-    """One row of statistics over the readings of an optional country and pollutant."""
-    kept = filter_readings(clean, country=country, pollutant=pollutant)
-    return _nan_to_null(kept.agg(*summary_columns()), ["stddev"])
+def describe_by(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The statistics of :func:`summary_columns` per group; no task holds a group's distinct values."""
+    plain = [c for name, c in zip(STATISTICS, summary_columns(), strict=True) if name != "median"]
+    out = exact_quantiles(clean, keys, {"median": 0.5}, plain)
+    return _nan_to_null(out.select(*keys, *STATISTICS), ["stddev"])
 
 
-def describe_by(clean: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    out = clean.groupBy(*keys).agg(*summary_columns())
-    return _nan_to_null(out, ["stddev"])
+def describe_values(clean: DataFrame, country: str | None = None, pollutant: str | None = None) -> DataFrame:
+    """One row of statistics over the readings of an optional country and pollutant."""
+    return describe_by(filter_readings(clean, country=country, pollutant=pollutant), [])
 
 
 def describe_by_country_pollutant(clean: DataFrame) -> DataFrame:
     """The describe statistics for every (country, pollutant) pair, nulls as their own groups."""
-    out = describe_by(clean, [F.col("country_label").alias("country"), F.col("pollutant")])
-    return out.select("country", "pollutant", "mean", "median", "stddev", "max", "min", "count")
+    return describe_by(clean.withColumnRenamed("country_label", "country"), ["country", "pollutant"])
 
 
 def approx_describe_by_country_pollutant(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -57,7 +61,7 @@ def approx_describe_by_country_pollutant(clean: DataFrame, accuracy: int = 10000
 
     ``percentile_approx`` keeps a bounded summary per group whatever its size;
     an accuracy of 10000 bounds the rank error by n / 10000. Groups of at most
-    100 rows use the exact median.
+    100 rows get one of their two middle values.
     """
     v = F.col("value")
     out = clean.groupBy(F.col("country_label").alias("country"), "pollutant").agg(

@@ -2,6 +2,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlytics.functions.stats import regularized_beta
 from airlytics.operators import (
@@ -12,6 +13,7 @@ from airlytics.operators import (
     limits,
     neighbors,
     pivot,
+    quantiles,
     rankings,
     ttest,
 )
@@ -172,7 +174,7 @@ def test_whole_table_box_equals_grouped_box(spark):
 
     rng = random.Random(11)
     df = _values(spark, [float(rng.randint(0, 50)) for _ in range(200)] + [500.0, -3.0])
-    whole = boxplot.box_stats_whole(df).first().asDict()
+    whole = boxplot.box_stats(df, []).first().asDict()
     grouped = boxplot.box_summary_by_city_pollutant(df).first().asDict()
     assert whole["n"] == 202
     assert all(whole[k] == pytest.approx(grouped[k]) for k in whole)
@@ -242,3 +244,35 @@ def test_cross_border_imputations(spark):
     rows += [(20, None, "1, 2.5", "PM10", "s", "u", "3", at, "Y"), (21, None, "50, 12.5", "PM10", "s", "u", "3", at, "Y")]
     found = neighbors.cross_border_imputations(parse_readings(raw(spark, rows))).collect()
     assert [tuple(r) for r in found] == [(20, "Y", "a", ["X"])]
+
+
+def test_exact_quantiles_of_large_groups_equal_those_of_sorted_lists(spark):
+    # Two null-safe groups of distinct values, and one of many ties; their sizes exceed what a sketch keeps exactly.
+    spread = F.pmod(F.xxhash64("id"), F.lit(1 << 40)).cast("double") / 1000
+    group = F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 3 == 1, "b")
+    df = spark.range(300_001).select(group.alias("g"), F.when(group == "b", F.col("id") % 7).otherwise(spread).alias("value"))
+    df = df.withColumn("value", F.col("value").cast("double"))
+    lists = {r.g: sorted(r["values"]) for r in df.groupBy("g").agg(F.collect_list("value").alias("values")).collect()}
+    points = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    found = {r.g: r for r in quantiles.exact_quantiles(df, ["g"], points).collect()}
+    assert found.keys() == lists.keys() == {"a", "b", None}
+    lists["all"] = sorted(v for values in lists.values() for v in values)
+    found["all"] = quantiles.exact_quantiles(df, [], points).first()
+    for g, values in lists.items():
+        assert found[g].n == len(values)
+        for name, p in points.items():
+            h = p * len(values) - 0.5
+            low, high = values[math.floor(h)], values[math.ceil(h)]
+            assert found[g][name] == pytest.approx(low + (h - math.floor(h)) * (high - low), rel=1e-12)
+
+
+def test_approximate_summaries_stay_within_their_rank_error(spark):
+    df = clean_rows(spark, [(i, "c", "X", "P", "u", float(i * 7 % 1000)) for i in range(1000)]
+                    + [(2000, None, None, "P", "u", 4.0), (2001, None, None, "P", "u", 8.0)])
+    boxes = {r.city: r for r in boxplot.approx_box_summary_by_city_pollutant(df).collect()}
+    assert boxes["c"].n == 1000
+    assert all(abs(boxes["c"][name] - 1000 * p) <= 10 for name, p in boxplot.QUARTILES.items())
+    assert boxes[None].n == 2 and 4.0 <= boxes[None].q1 <= boxes[None].median <= boxes[None].q3 <= 8.0
+    rows = {r.country: r for r in describe.approx_describe_by_country_pollutant(df).collect()}
+    assert (rows["X"]["count"], rows["X"]["mean"], rows["X"]["min"], rows["X"]["max"]) == (1000, 499.5, 0.0, 999.0)
+    assert abs(rows["X"].approx_median - 500) <= 10 and rows[None].approx_median in (4.0, 8.0)
