@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airlytics.llm import byte_bpe, language_id, mixing, quality, queries, simhash
 from airlytics.llm.tables import read_table, written
+from airlytics.operators.ordering import with_global_position
 
 # Share of a text's character sequences that its language must know.
 KNOWN_LANGUAGE = 0.5
@@ -31,19 +32,32 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(quality.quality_score(docs, network)("text") >= queries.GOOD_QUALITY)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number for every row that is unique and never null.
+
+    Ids may be missing or repeated, so they cannot tell rows apart. Numbers
+    ascend with doc_id (null last). Ties are broken by content, so a rerun gives
+    equal rows the same set of numbers however they are stored.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64(*docs.columns), F.monotonically_increasing_id()]
+    return with_global_position(docs, order, "_row")
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    found = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    dropped = found.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row of each group of near copies: that with the smallest id."""
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, radius=3)
+    dropped = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights."""
-    copies = mixing.mix_documents(docs).where("copies <> 1").select("doc_id", "copies")
+    """Repeat or drop rows so that the sources reach their target weights."""
+    rows = numbered(docs)
+    mixed = mixing.mix_documents(rows.select(F.col("_row").alias("doc_id"), "source", "text"))
+    copies = mixed.where("copies <> 1").select(F.col("doc_id").alias("_row"), "copies")
     times = F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))
-    mixed = docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(times))
-    return mixed.select(docs.columns)
+    return rows.join(copies, "_row", "left").withColumn("_copy", F.explode(times)).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

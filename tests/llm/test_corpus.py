@@ -328,3 +328,24 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert kept.count() == docs.where("text is not null").count()
     tokens = corpus_pipeline.run(spark, sf001)
     assert tokens.count() > 0 and tokens.where("n_tokens = 0").count() == 0
+
+
+def test_pipeline_tells_rows_with_repeated_or_missing_ids_apart(spark):
+    import corpus_pipeline
+
+    rng = random.Random(8)
+    texts = [made_up_text(rng, words=60) for _ in range(40)]
+    # Made-up rows: every text three times, under a repeated id, without an id, or both.
+    ids = [(5, 5, 5), (None, None, None), (None, 7, 7)]
+    rows = [(doc_id, text, "en", f"s{i % 3}") for i, text in enumerate(texts) for doc_id in ids[i % 3]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    assert kept.where("source = 's2' and doc_id is null").count() == 0
+
+    mixed = Counter((r.source, r.text) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert max(mixed.values()) <= 2 * 3
+    sizes = docs.select("source", mixing.count_words(F.col("text")).alias("size"))
+    for row in mixing.source_targets(sizes).collect():
+        assert abs(60 * sum(n for (source, _), n in mixed.items() if source == row.source) - row.target) <= 60
