@@ -2,7 +2,9 @@
 
 A reply repeats what it answers in lines that begin with ``>``, one sign for
 each level of quoting. The lines a message wrote itself are hashed; the hashes
-of a reply's quoted lines find the message that wrote them. Messages are then
+of a reply's quoted lines find the message that wrote them: first as a whole,
+then line by line from the rarest one, for greetings, signatures and disclaimers
+have many writers. Messages are then
 ordered by who answers whom, and their quotes are dropped.
 """
 
@@ -58,14 +60,47 @@ def latest_writers(lines: DataFrame) -> DataFrame:
     return found.where("origin is not null").select("message_id", "level", "passage", "size", "origin")
 
 
+def quoted_messages(lines: DataFrame) -> DataFrame:
+    """The message that each reply answers: message_id, parent_id.
+
+    ``lines`` is as for ``latest_writers``. Only the lowest level at which any
+    line is known counts.
+    """
+    keys = ["message_id", "level"]
+    known = written(latest_writers(lines))
+    lowest = known.groupBy("message_id").agg(F.min("level").alias("level"))
+    whole = F.xxhash64(F.array_sort(F.collect_list("passage"))).alias("passage")
+    whole = latest_writers(lines.groupBy(*keys).agg(whole, F.sum("size").alias("size")))
+    known = known.join(lowest, keys).join(whole.select(*keys, F.col("origin").alias("whole")), keys, "left")
+
+    own = lines.where("level = 0").select(F.col("message_id").alias("writer"), "passage")
+    known = written(known.join(own.groupBy("passage").agg(F.count("*").alias("writers")), "passage"))
+    # One message that wrote every line last needs no comparison with others.
+    only = F.when(F.min("origin") == F.max("origin"), F.max("origin"))
+    rarest = F.min_by("passage", F.struct("writers", -F.col("size"), "passage"))
+    found = known.groupBy("message_id").agg(F.coalesce(F.max("whole"), only).alias("parent_id"), rarest.alias("passage"))
+    found = written(found)
+
+    open_replies = found.where("parent_id is null").select("message_id", "passage")
+    candidates = open_replies.join(own, "passage").where("writer < message_id").select("message_id", "writer")
+    shared = candidates.join(known.select("message_id", "passage", "size"), "message_id").join(own, ["writer", "passage"])
+    shared = shared.groupBy("message_id", "writer").agg(F.sum("size").alias("size"))
+    best = F.max_by("writer", F.struct("size", "writer"))
+    return found.where("parent_id is not null").select("message_id", "parent_id").unionByName(
+        shared.groupBy("message_id").agg(best.alias("parent_id"))
+    )
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Link replies to what they quote: message_id, parent_id, conversation_id, depth, text.
 
     ``messages`` has message_id (ascending in the order of sending) and text;
-    other columns are ignored. The parent is the earlier message that wrote most
-    of the quoted text at the lowest level at which any is found, so a missing
-    message is bridged by its own quotes. Where several messages wrote a line,
-    the latest before the reply counts. ``conversation_id`` is the message that began the
+    other columns are ignored. The parent is an earlier message that wrote text
+    quoted at the lowest level at which any is found, so a missing message is
+    bridged by its own quotes. A message whose own text is all that is quoted
+    there comes first; else, of those that wrote the rarest quoted line, the one
+    that wrote most of the quoted text. The latest of equals counts.
+    ``conversation_id`` is the message that began the
     conversation, ``depth`` the number of answers from there, ``text`` what the
     message wrote itself. Messages that quote nothing known begin a
     conversation. Null text counts as empty; rows that repeat a message_id are
@@ -74,10 +109,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     lines = messages.select("message_id", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("message_id", quote_level(F.col("line")).alias("level"), normalised(F.col("line")).alias("line"))
     lines = lines.where("line <> ''").groupBy("message_id", "level", F.xxhash64("line").alias("passage"))
-    matched = latest_writers(lines.agg(F.max(F.length("line")).alias("size")))
-    weighed = matched.groupBy("message_id", "level", "origin").agg(F.sum("size").alias("size"))
-    best = F.min_by("origin", F.struct("level", -F.col("size"), -F.col("origin")))
-    parents = written(weighed.groupBy("message_id").agg(best.alias("parent_id")))
+    parents = written(quoted_messages(written(lines.agg(F.max(F.length("line")).alias("size")))))
 
     # Every round doubles the distance from a message to the ancestor it points to.
     # Messages that point to the beginning of their conversation are settled and take part no more.

@@ -292,6 +292,23 @@ def test_quotes_link_replies(spark):
     assert quotations.link_quotations(frame.limit(0)).count() == 0
 
 
+def test_shared_lines_do_not_outweigh_the_message_that_was_quoted(spark):
+    # Made-up mail: conversations interleave and share a greeting and a long disclaimer.
+    hello, legal = "Good morning,", "This message is meant for nobody but the person that it names."
+    mail = [
+        (1, f"{hello}\nPlease call.\n{legal}"),
+        (2, f"{hello}\nThe roof leaks.\n{legal}"),
+        (3, f"{legal}"),
+        (4, f"I will.\n> {hello}\n> Please call.\n> {legal}"),
+        (5, f"Again?\n> The roof leaks.\n> {legal}"),
+        (6, f"Noted.\n> {legal}"),
+        (7, f"{hello}\nNo.\n> I will.\n>> {hello}\n>> Please call.\n>> {legal}"),
+        (8, f"When?\n> {hello}\n> Please call.\n> Cut off by the mail program"),
+    ]
+    found = quotations.link_quotations(spark.createDataFrame(mail, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: None, 4: 1, 5: 2, 6: 3, 7: 4, 8: 1}
+
+
 def test_common_openings_stay_in_their_conversations(spark):
     # Made-up mail: every conversation begins with the same words.
     mail = []
