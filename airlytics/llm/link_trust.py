@@ -60,18 +60,19 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, least: float = 1e-6, rounds: int = 50) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, least: float = 1e-6) -> DataFrame:
     """Personalised PageRank: host and rank, from ``seeds`` (host, weight) over ``edges`` (source, target, links).
 
     Only what is new moves on: each round passes the last round's mass to the
-    targets, until less than ``least`` of the mass is on its way.
+    targets, until less than ``least`` of the mass is on its way. ``damping`` is
+    below 1 and takes its part of the mass in every round, so this ends.
     """
     out = edges.groupBy("source").agg(F.sum("links").alias("all_links"))
     shares = written(edges.join(out, "source").select("source", "target", (F.col("links") / F.col("all_links")).alias("share")))
     total = seeds.agg(F.sum("weight")).first()[0] or 1.0
     moving = written(seeds.select("host", (F.col("weight") / total).alias("mass")))
     ranks = moving
-    for _ in range(rounds):
+    while True:
         moving = (
             moving.join(shares, moving.host == shares.source)
             .groupBy(F.col("target").alias("host"))

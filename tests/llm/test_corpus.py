@@ -264,6 +264,12 @@ def test_pagerank_equals_power_iteration(spark):
     assert {r.host: r["rank"] for r in found.collect()} == pytest.approx(dict(zip("abc", exact)), abs=1e-3)
 
 
+def test_rank_reaches_hosts_many_links_away(spark):
+    edges = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(53)], "source string, target string, links long")
+    found = link_trust.spread(edges.coalesce(1), spark.createDataFrame([("h0", 1.0)], "host string, weight double"))
+    assert {r.host: r["rank"] for r in found.collect()} == pytest.approx({f"h{i}": 0.15 * 0.85**i for i in range(54)})
+
+
 def test_quotes_link_replies(spark):
     mail = [
         (1, "Shall we meet?\nAt noon.", "x"),
