@@ -22,6 +22,15 @@ FILTERS = 16
 CHUNK = 512
 # Bytes that are scored at a time.
 BLOCK = 1 << 20
+# Chunks that are compared at a time in training.
+SLICE = 1024
+
+
+def _chunks(text: bytes) -> np.ndarray:
+    """All chunks of a text, each with the bytes that its last positions read (chunks x bytes)."""
+    count = -(-(len(text) + WIDTH - 1) // CHUNK)
+    data = np.frombuffer(text.ljust(count * CHUNK + WIDTH - 1, b"\0"), np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(data, CHUNK + WIDTH - 1)[::CHUNK]
 
 
 class ByteNetwork:
@@ -88,8 +97,16 @@ class ByteNetwork:
         features = np.hstack([total / np.maximum(chunks, 1)[:, None], most])
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.offset, -30, 30)))
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, epochs: int, rate: float = 0.01, seed: int = 7) -> None:
-        """Train on texts given as windows (texts x windows x bytes) by Adam on the log loss.
+    def _strongest(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each filter answers most in each chunk, and that answer."""
+        answers = self.filters[0][data[:, :CHUNK]]
+        for k in range(1, WIDTH):
+            answers += self.filters[k][data[:, k : k + CHUNK]]
+        where = answers.argmax(axis=1)
+        return where, np.take_along_axis(answers, where[:, None], 1)[:, 0] + self.bias
+
+    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int, rate: float = 0.01, seed: int = 7) -> None:
+        """Train on whole texts by Adam on the log loss; chunks are pooled as in scoring.
 
         The maximum passes its gradient on to the one position that won, so a
         step touches few filter entries.
@@ -98,25 +115,23 @@ class ByteNetwork:
         names = ("filters", "bias", "weights")
         moments = {name: [np.zeros_like(getattr(self, name)), np.zeros_like(getattr(self, name))] for name in names}
         balance = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-6), 0.5 / max(1 - labels.mean(), 1e-6))
-        step, (_, count, length) = 0, windows.shape
-        n = length - WIDTH + 1
+        step = 0
         for epoch in range(epochs):
             for rows in np.array_split(random.permutation(len(labels)), max(1, len(labels) // 64)):
-                data = windows[rows].reshape(-1, length)
-                answers = self.filters[0][data[:, :n]]
-                for k in range(1, WIDTH):
-                    answers += self.filters[k][data[:, k : k + n]]
-                where = answers.argmax(axis=1)
-                top = np.take_along_axis(answers, where[:, None], 1)[:, 0] + self.bias
-                pooled = np.maximum(top, 0).reshape(len(rows), count, FILTERS)
-                widest = pooled.argmax(axis=1)
-                features = np.hstack([pooled.mean(axis=1), pooled.max(axis=1)])
+                chunks = [_chunks(texts[row]) for row in rows]
+                count = np.array([len(x) for x in chunks])
+                starts, data = np.cumsum(count) - count, np.concatenate(chunks)
+                parts = [self._strongest(data[at : at + SLICE]) for at in range(0, len(data), SLICE)]
+                where, top = (np.concatenate(x) for x in zip(*parts, strict=True))
+                pooled = np.maximum(top, 0)
+                widest = np.array([at + pooled[at : at + n].argmax(axis=0) for at, n in zip(starts, count, strict=True)])
+                mean = np.add.reduceat(pooled, starts) / count[:, None]
+                features = np.hstack([mean, np.maximum.reduceat(pooled, starts)]).astype(np.float32)
                 guess = 1 / (1 + np.exp(-np.clip(features @ self.weights + self.offset, -30, 30)))
                 error = ((guess - labels[rows]) * balance[rows] / len(rows)).astype(np.float32)
-                back = error[:, None, None] * self.weights[:FILTERS] / count * np.ones((1, count, 1), np.float32)
-                extra = error[:, None] * self.weights[FILTERS:]
-                np.put_along_axis(back, widest[:, None], np.take_along_axis(back, widest[:, None], 1) + extra[:, None], 1)
-                back = back.reshape(-1, FILTERS) * (top > 0)
+                back = np.repeat(error / count, count)[:, None] * self.weights[:FILTERS]
+                back[widest, np.arange(FILTERS)] += error[:, None] * self.weights[FILTERS:]
+                back = (back * (top > 0)).astype(np.float32)
                 gradient = {
                     "filters": np.zeros_like(self.filters),
                     "bias": back.sum(axis=0),
@@ -137,27 +152,22 @@ class ByteNetwork:
 
 
 def learn_quality(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 800, windows: int = 4, epochs: int = 12
+    docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 800, epochs: int = 12
 ) -> ByteNetwork:
     """Fit the network on labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and ``label`` (1 is
     good, 0 is bad; others are ignored). At most ``per_label`` documents of each
-    label are read, each through ``windows`` windows spread evenly over its
-    whole text. Without both labels the network answers 0.5 plus nothing learned.
+    label are read, each as a whole. Without both labels the network answers 0.5 plus nothing learned.
     """
     chosen = sample_ids(labels.where(F.col(label).isin(0, 1)), label, per_label)
-    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    span = F.greatest(F.octet_length(data) - CHUNK, F.lit(0))
-    cuts = [F.substring(data, F.floor(span * i / max(1, windows - 1)).cast("int") + 1, F.lit(CHUNK)) for i in range(windows)]
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "n", F.array(*cuts).alias("cuts"))
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data")
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "n", data)
     rows = sample.orderBy("doc_id").toPandas()
     network = ByteNetwork()
     if rows.label.nunique() < 2:
         return network
-    length = CHUNK + WIDTH - 1
-    padded = b"".join(bytes(cut).ljust(length, b"\0") for cuts in rows.cuts for cut in cuts)
-    network.fit(np.frombuffer(padded, np.uint8).reshape(len(rows), windows, length), rows.label.to_numpy(), epochs)
+    network.fit([bytes(text) for text in rows.data], rows.label.to_numpy(), epochs)
     # Training weighs both labels alike; the offset brings their real shares back.
     counts = rows.groupby("label").n.first()
     network.offset += float(np.log(counts[1] / counts[0]))

@@ -160,6 +160,17 @@ def test_quality_of_held_out_texts(spark):
     assert quality.learn_quality(docs, labels.limit(0)).offset == 0
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    rng = random.Random(6)
+    # Made-up texts of 6000 characters; every other one is damaged in one short place.
+    texts = [made_up_text(rng, words=1800)[:6000] for _ in range(300)]
+    rows = [(i, t if i % 2 else t[:1000] + "%#%#" * 10 + t[1040:], i % 2) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    network = quality.learn_quality(docs.drop("quality"), docs.drop("text").where("doc_id < 200"))
+    scores = network.score([text.encode() for _, text, _ in rows[200:]])
+    assert np.mean((scores >= 0.5) == [good for _, _, good in rows[200:]]) > 0.95
+
+
 def test_quality_of_a_long_text_does_not_depend_on_how_it_is_cut(monkeypatch):
     network = quality.ByteNetwork()
     text = made_up_text(random.Random(2), words=3000).encode()
