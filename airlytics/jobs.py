@@ -30,7 +30,7 @@ from airlytics.operators import (
     ttest,
 )
 from airlytics.operators.ingest import parse_readings
-from airlytics.plans import cleaning, dashboard, snapshot
+from airlytics.plans import cleaning, dashboard, snapshot, upkeep
 from airlytics.sources import sinks, tables
 from airlytics.streaming import readings as stream_readings
 from airlytics.streaming import requests as stream_requests
@@ -71,7 +71,14 @@ def clean_readings(spark: SparkSession, source_dir: str, output_dir: str | None
     """Write the clean table, the rejected outliers and the cleaning report, and return the clean rows."""
     path = output_dir or dashboard.scratch_output(spark, "clean_readings")
     paths = cleaning.run_cleaning_job(spark, source_dir, path)
-    return spark.read.parquet(paths["clean_readings"]).select(*cleaning.CLEAN_COLUMNS)
+    return cleaning.read_clean_readings(spark, paths["clean_readings"])
+
+
+def incremental_clean_readings(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                               batches: int = 2) -> DataFrame:
+    """The clean snapshot, built from successive batches of arrivals that each redo only what they affect."""
+    folder = state_dir or dashboard.scratch_output(spark, "incremental_clean_readings")
+    return upkeep.clean_in_batches(_raw(spark, source_dir), _rules(spark, source_dir), folder, batches)
 
 
 def clean_readings_basic(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,6 +132,10 @@ def nearest_neighbors(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbors.nearest_neighbors(_parsed(spark, source_dir))
 
 
+def evaluate_city_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return neighbors.evaluate_city_imputation(_parsed(spark, source_dir))
+
+
 def encode_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbors.encode_cities(_parsed(spark, source_dir))
 

@@ -20,7 +20,9 @@ The search is a grid equi-join, refined in rounds:
 * Each round is checkpointed, so the loop's lineage stays one round deep.
 
 Dense areas settle in the first, fine-grained rounds; only sparse areas reach
-the coarse ones, which keeps every block small.
+the coarse ones. A coarse cell can still hold most voters, so a full cell is split
+by hash: its few pending queries meet each part in another task, and the nearest of
+all parts are ranked together.
 """
 
 from __future__ import annotations
@@ -32,11 +34,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlytics.operators.ordering import with_global_position
-from airlytics.runtime import cut_lineage
+from airlytics.runtime import cut_lineage, sized_broadcast
 
 K_NEIGHBORS = 3
 GROWTH = 4
 _MARGIN = 1.0 - 1e-9
+# Voter rows of one cell that a task compares with the cell's queries.
+FULL_CELL = 5_000
 
 SITE = ["latitude", "longitude"]
 
@@ -122,24 +126,59 @@ def _voter_cells(slots: DataFrame, size: float) -> DataFrame:
     )
 
 
-def _ranked_pairs(queries: DataFrame, voters_in_cells: DataFrame, k: int) -> DataFrame:
+def rank_neighbors(pairs: DataFrame, k: int, site: list[str] = SITE) -> DataFrame:
+    """The k nearest of each site's voters, ranked by (distance, city, record_id)."""
+    w = Window.partitionBy(*site).orderBy("distance", "neighbor_city", "neighbor_record_id")
+    return pairs.withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
+
+
+def _split_full_cells(queries: DataFrame, voters_in_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column ``part``: full cells are cut into parts, and their queries go to each part."""
+    in_cell = voters_in_cells.groupBy("cx", "cy").agg(F.ceil(F.count(F.lit(1)) / FULL_CELL).alias("parts"))
+    full = sized_broadcast(in_cell.where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    split_voters = voters_in_cells.join(full, ["cx", "cy"], "left").withColumn(
+        "part", F.pmod(F.xxhash64("v_lat", "v_lon", "neighbor_record_id"), parts)
+    )
+    split_queries = queries.join(full, ["cx", "cy"], "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+    )
+    return split_queries.drop("parts"), split_voters.drop("parts")
+
+
+def _fullest_cell(slots: DataFrame, size: float) -> int:
+    """Voter rows in the fullest cell of side ``size``."""
+    cells = slots.groupBy(_cell("latitude", size), _cell("longitude", size)).agg(F.count(F.lit(1)).alias("n"))
+    return cells.agg(F.max("n")).first()[0]
+
+
+def _ranked_pairs(queries: DataFrame, voters_in_cells: DataFrame, k: int, elsewhere: bool = False,
+                  split: bool = False) -> DataFrame:
     """The k nearest voters of each query among those of its block, by (distance, city, record_id)."""
     d_lat = F.col("q_lat") - F.col("v_lat")
     d_lon = F.col("q_lon") - F.col("v_lon")
-    pairs = queries.join(voters_in_cells, ["cx", "cy"]).select(
+    keys = ["cx", "cy"]
+    if split:
+        queries, voters_in_cells = _split_full_cells(queries, voters_in_cells)
+        keys.append("part")
+    met = queries.join(voters_in_cells, keys)
+    if elsewhere:
+        met = met.where((F.col("q_lat") != F.col("v_lat")) | (F.col("q_lon") != F.col("v_lon")))
+    pairs = met.select(
         "q_lat",
         "q_lon",
         "neighbor_record_id",
         "neighbor_city",
         F.sqrt(d_lat * d_lat + d_lon * d_lon).alias("distance"),
     )
-    w = Window.partitionBy("q_lat", "q_lon").orderBy("distance", "neighbor_city", "neighbor_record_id")
-    return pairs.withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
+    return rank_neighbors(pairs, k, ["q_lat", "q_lon"])
 
 
-def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
+def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGHBORS,
+                  elsewhere: bool = False) -> DataFrame:
     """For every distinct candidate coordinate, its k nearest voter rows.
 
+    With ``elsewhere``, voters at the candidate's own position don't count.
     Output: latitude, longitude, neighbor_rank (1..k by distance, then city,
     then record_id), neighbor_record_id, neighbor_city, distance.
     """
@@ -161,6 +200,7 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
                 F.min("longitude").alias("lon0"),
                 F.max("longitude").alias("lon1"),
                 F.count_if(~F.col("_voter")).alias("queries"),
+                F.count_if("_voter").alias("voters"),
                 F.approx_count_distinct(F.when(F.col("_voter"), F.struct(*SITE))).alias("voter_sites"),
                 F.percentile_approx(F.when(F.col("_voter"), F.col("latitude")), [0.05, 0.95]).alias("lat_core"),
                 F.percentile_approx(F.when(F.col("_voter"), F.col("longitude")), [0.05, 0.95]).alias("lon_core"),
@@ -182,6 +222,10 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         lat_core, lon_core = stats["lat_core"], stats["lon_core"]
         area = max(lat_core[1] - lat_core[0], 1e-6) * max(lon_core[1] - lon_core[0], 1e-6)
         first_size = min(final_size, math.sqrt(area / stats["voter_sites"]))
+        # Where a cell may be full, the rounds start from smaller cells: stations crowd in cities.
+        split = stats["voters"] > FULL_CELL
+        while split and first_size > 1e-9 * final_size and _fullest_cell(slots, first_size) > FULL_CELL:
+            first_size /= GROWTH
         core = max(lat_core[1] - lat_core[0], lon_core[1] - lon_core[0])
         sizes = _cell_sizes(first_size, core, final_size)
 
@@ -191,7 +235,7 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         pending, pending_count = sites, stats["queries"]
         for size in sizes:
             ranked = cut_lineage(
-                _ranked_pairs(_block_queries(pending, size), _voter_cells(slots, size), k)
+                _ranked_pairs(_block_queries(pending, size), _voter_cells(slots, size), k, elsewhere, split)
             )
             if size == sizes[-1]:
                 settled_parts.append(ranked)
@@ -288,6 +332,27 @@ def impute_city(parsed: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
     )
 
 
+def evaluate_city_imputation(parsed: DataFrame, k: int = K_NEIGHBORS) -> DataFrame:
+    """How often the neighbour vote finds the right city: city, rows, correct, accuracy.
+
+    Every located row with a city is a test. Its city is predicted as a missing one
+    would be, but without the rows at its own position, so that a station can't vote
+    for itself. A test without a voter elsewhere is not correct. Cities compare exactly.
+    """
+    tests = parsed.select(*SITE, "city", "record_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labelled = voters(tests)
+        at_site = cut_lineage(labelled.groupBy(*SITE, "city").agg(F.count(F.lit(1)).alias("n")))
+        found = vote(nearest_sites(at_site.select(*SITE), voter_slots(labelled, k), k, elsewhere=True))
+    finally:
+        tests.unpersist()
+    right = F.when(F.col("predicted_city") == F.col("city"), F.col("n")).otherwise(0)
+    per_city = at_site.join(found, SITE, "left").groupBy("city").agg(
+        F.sum("n").alias("rows"), F.sum(right).alias("correct")
+    )
+    return per_city.select("city", "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"))
+
+
 def fill_cities(parsed: DataFrame, predictions: DataFrame) -> DataFrame:
     """Write predicted cities into the candidate rows, leaving every other row as is.
 

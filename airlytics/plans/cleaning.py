@@ -122,6 +122,15 @@ def empty_clean_readings(spark: SparkSession) -> DataFrame:
     return parse_readings(spark.createDataFrame([], tables.RAW_READINGS_SCHEMA)).select(*CLEAN_COLUMNS)
 
 
+def read_clean_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table stored at ``path``, with its declared schema.
+
+    Folder names carry the pollutant, and only the schema keeps Spark from
+    reading a pollutant such as ``010`` as a number. A table without rows is empty.
+    """
+    return spark.read.schema(empty_clean_readings(spark).schema).parquet(path).select(*CLEAN_COLUMNS)
+
+
 def clean_readings_basic(raw: DataFrame, k: int = neighbors.K_NEIGHBORS) -> DataFrame:
     """The shorter variant: no limit rules, and the time stays as delivered text."""
     base = parse_readings(raw).drop(*PROVENANCE).drop("last_updated")

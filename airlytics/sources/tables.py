@@ -95,16 +95,14 @@ def read_raw_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def table_version(spark: SparkSession, base: str, *names: str) -> int:
     """A number that changes when any file of the named tables is added, replaced or removed."""
-    files = [
-        spark.read.parquet(table_path(base, name)).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        )
-        for name in names
-    ]
-    listed = files[0]
-    for more in files[1:]:
-        listed = listed.unionByName(more)
-    return listed.distinct().agg(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0))).first()[0]
+    # One row per file; the files' content is not read.
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load([table_path(base, name) for name in names])
+        .select("path", "length", "modificationTime")
+    )
+    return files.agg(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0))).first()[0]
 
 
 # Header of the public CSV export -> column of the raw readings table.
@@ -130,14 +128,13 @@ def read_raw_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     lacks gives a null column. The export has no record id or arrival time:
     ``record_id`` is a hash of the row's fields, so it does not depend on how
     the files are split and copies of a row share it; ``received_at`` is null.
+    Quoted fields may hold line breaks, so each file is read by one task: a large
+    export should come as many files.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    reader = spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False, mode="PERMISSIVE")
+    # The first read only finds the headers' order; every field is declared as text.
+    headers = reader.csv(path).columns
+    df = reader.schema(StructType([StructField(header, StringType()) for header in headers])).csv(path)
     present = set(df.columns)
     fields = [
         (F.col(f"`{header}`") if header in present else F.lit(None)).cast("string").alias(name)
