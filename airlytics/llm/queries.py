@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from airlytics.llm import (
     byte_bpe,
+    collocations,
     language_id,
+    licenses,
     link_trust,
     mixing,
     neighbours,
@@ -128,3 +130,35 @@ URL_RULES = (
 def filter_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict on every page's URL: page_id, host, path, rule, verdict, trust, distrust."""
     return link_trust.judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"), URL_RULES)
+
+
+def find_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(_documents(spark, sf_dir), least=100, top=2000)
+
+
+def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licenses that every document states.
+
+    Columns: doc_id, n_words, n_base (places of the base phrases), first_word and last_word
+    (where the first and the last of them start), base_labels, labels (of phrases and
+    templates), score (the largest share of a template that the text holds).
+    """
+    docs = _documents(spark, sf_dir)
+    scan = licenses.license_matches(docs)
+    found = docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
+    base = F.filter("matches", lambda match: match["phrase"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first"]).alias("first_word"),
+        F.array_max(base["first"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.share"), F.lit(0.0)).alias("score"),
+    )
