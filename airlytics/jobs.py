@@ -16,6 +16,7 @@ from airlytics.operators import (
     arrivals,
     boxplot,
     continent,
+    cube,
     dedup,
     describe,
     exceedance,
@@ -27,10 +28,12 @@ from airlytics.operators import (
     requests,
     rankings,
     sampling,
+    stations,
+    trends,
     ttest,
 )
 from airlytics.operators.ingest import parse_readings
-from airlytics.plans import cleaning, dashboard, snapshot, upkeep
+from airlytics.plans import classification, cleaning, dashboard, snapshot, trace, upkeep
 from airlytics.sources import sinks, tables
 from airlytics.streaming import readings as stream_readings
 from airlytics.streaming import requests as stream_requests
@@ -74,6 +77,15 @@ def clean_readings(spark: SparkSession, source_dir: str, output_dir: str | None
     return cleaning.read_clean_readings(spark, paths["clean_readings"])
 
 
+def clean_csv_export(spark: SparkSession, source_dir: str, csv_path: str) -> DataFrame:
+    """The clean rows of the CSV export at ``csv_path``, by the limit rules of the folder."""
+    return cleaning.clean_csv_export(spark, csv_path, _rules(spark, source_dir))
+
+
+def trace_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trace.trace_cleaning(_raw(spark, source_dir), _rules(spark, source_dir))
+
+
 def incremental_clean_readings(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                                batches: int = 2) -> DataFrame:
     """The clean snapshot, built from successive batches of arrivals that each redo only what they affect."""
@@ -313,6 +325,28 @@ def unmatched_country_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return continent.unmatched_country_labels(_clean(spark, source_dir), _aliases(spark, source_dir))
 
 
+def dashboard_cube(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the statistics of every filter choice as a table, and return it."""
+    statistics = cube.dashboard_cube(_clean(spark, source_dir))
+    path = output_dir or dashboard.scratch_output(spark, "dashboard_cube")
+    sinks.write_table(statistics, path)
+    return spark.read.schema(statistics.schema).parquet(path)
+
+
+def monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.monthly_trends(_clean(spark, source_dir))
+
+
+def station_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stations of current and archived readings."""
+    archive = tables.read_table(spark, source_dir, tables.ARCHIVE_READINGS, tables.RAW_READINGS_SCHEMA)
+    return stations.station_registry([_parsed(spark, source_dir), parse_readings(archive)])
+
+
+def train_classification_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    return classification.compare_models(_clean(spark, source_dir))
+
+
 # Request log
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.functions.parsing import (
@@ -44,14 +46,14 @@ PARSED_COLUMNS = (
 )
 
 
-def parse_readings(raw: DataFrame) -> DataFrame:
+def parse_readings(raw: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Parse raw readings into typed columns, keeping every row, repeats included.
 
     Missing-value tokens become null in every text column; other text is kept
     as delivered (no trimming, case or Unicode change). ``value`` becomes a
     double, ``coordinates`` gives ``latitude``/``longitude``, and
     ``last_updated`` becomes an instant while ``last_updated_text`` keeps the
-    text that the deduplication compares.
+    text that the deduplication compares. ``keep`` adds columns of the raw table as they are.
     """
     text = {name: missing_to_null(F.col(name)) for name in TEXT_COLUMNS}
     latitude, longitude = parse_coordinates(text["coordinates"])
@@ -71,4 +73,5 @@ def parse_readings(raw: DataFrame) -> DataFrame:
         text["last_updated"].alias("last_updated_text"),
         text["country_label"].alias("country_label"),
         F.col("received_at"),
+        *keep,
     )

@@ -117,6 +117,17 @@ def clean_readings(raw: DataFrame, rules: DataFrame, k: int = neighbors.K_NEIGHB
     return cleaning_stages(raw, rules, k).clean
 
 
+def clean_csv_export(spark: SparkSession, csv_path: str, rules: DataFrame) -> DataFrame:
+    """The clean snapshot of a CSV export, whose rows have no ids: row_id, then the other clean columns.
+
+    ``row_id`` is a hash of what makes a clean reading distinct, so it is unique and stays
+    the same however the export is split into files or ordered.
+    """
+    stages = cleaning_stages(tables.read_raw_readings_csv(spark, csv_path), rules)
+    row_id = F.sha2(F.to_json(F.struct(*dedup.READING_IDENTITY)), 256).alias("row_id")
+    return limits.remove_outliers(stages.deduplicated, rules).select(row_id, *CLEAN_COLUMNS[1:])
+
+
 def empty_clean_readings(spark: SparkSession) -> DataFrame:
     """A clean snapshot without rows."""
     return parse_readings(spark.createDataFrame([], tables.RAW_READINGS_SCHEMA)).select(*CLEAN_COLUMNS)

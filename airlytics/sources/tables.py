@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 RAW_READINGS = "air_readings"
+ARCHIVE_READINGS = "archive_readings"
 LIMIT_RULES = "pollutant_limits"
 COUNTRY_ALIASES = "country_aliases"
 API_REQUESTS = "api_requests"
