@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -186,26 +187,56 @@ def _frequent_pairs(least: int):
     return choose
 
 
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counted phrases of a shard, whose text is broken at pairs that are rare in the corpus."""
-    for row, vocabulary, numbers in _read(batches):
-        frequent = np.frombuffer(b"".join(row["frequent"]), np.uint64)
-        linked = np.isin(_pair_hashes(row["lang"], vocabulary, numbers), frequent)
-        # A word stays if a frequent pair holds it; a 0 follows each that isn't linked to its successor.
-        ends = np.append(linked, False)
-        stays = ends | np.append(False, linked)
-        text = np.stack([numbers, np.zeros_like(numbers)], axis=1)[stays]
-        text = text[np.stack([np.ones(len(text), bool), ~ends[stays]], axis=1)]
-        if not len(text):
-            continue
-        for found, counts in FmIndex(text).phrases():
-            words = [b" ".join([vocabulary[i] for i in phrase]) for phrase in found.tolist()]
+def _phrase_counts(parts: int):
+    """Counted phrases of a shard, whose text is broken at pairs that are rare in the corpus.
+
+    They come as lists, dealt to ``parts`` by the hash of the phrase.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, vocabulary, numbers in _read(batches):
+            frequent = np.frombuffer(b"".join(row["frequent"]), np.uint64)
+            linked = np.isin(_pair_hashes(row["lang"], vocabulary, numbers), frequent)
+            # A word stays if a frequent pair holds it; a 0 follows each that isn't linked to its successor.
+            ends = np.append(linked, False)
+            stays = ends | np.append(False, linked)
+            text = np.stack([numbers, np.zeros_like(numbers)], axis=1)[stays]
+            text = text[np.stack([np.ones(len(text), bool), ~ends[stays]], axis=1)]
+            if not len(text):
+                continue
+            phrases, counts = [], []
+            for found, sizes in FmIndex(text).phrases():
+                phrases += [b" ".join([vocabulary[i] for i in phrase]) for phrase in found.tolist()]
+                counts.append(sizes)
+            part = np.fromiter(map(xxhash.xxh32_intdigest, phrases), np.int64, len(phrases)) % parts
+            order = np.argsort(part, kind="stable")
+            ends = pa.array(np.searchsorted(part[order], np.arange(parts + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["lang"]] * len(words), pa.string()), pa.array(words, pa.binary()).cast(pa.string()),
-                 pa.array(counts, pa.int64())],
-                ["lang", "phrase", "f"],
+                [pa.array(range(parts), pa.int32()), pa.array([row["lang"]] * parts, pa.string()),
+                 pa.ListArray.from_arrays(ends, pa.array(phrases, pa.binary()).cast(pa.string()).take(pa.array(order))),
+                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(counts)[order], pa.int64()))],
+                ["part", "lang", "phrases", "counts"],
             )
 
+    return count
+
+
+def _frequent_phrases(least: int):
+    """Of one part of the phrases from all shards: those that are frequent in total."""
+
+    def add_up(table: pa.Table) -> pa.Table:
+        phrases = table["phrases"].combine_chunks()
+        shard = pc.list_parent_indices(phrases)
+        counted = pa.table({
+            "lang": table["lang"].combine_chunks().take(shard), "phrase": phrases.flatten(),
+            "f": table["counts"].combine_chunks().flatten(),
+        })
+        total = counted.group_by(["lang", "phrase"], use_threads=False).aggregate([("f", "sum")])
+        total = total.select(["lang", "phrase", "f_sum"]).rename_columns(["lang", "phrase", "f"])
+        return total.filter(pc.greater_equal(total["f"], least))
+
+    return add_up
+
 
 def count_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """Counts of single words and of phrases of 2 to 5 words that occur at least ``least`` times.
@@ -220,14 +251,16 @@ def count_phrases(docs: DataFrame, least: int = 100) -> tuple[DataFrame, DataFra
     counted = "lang string, phrase string, f long"
     words = shards.mapInArrow(_word_counts, counted).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
-    # As many ranges as keep the pairs of one range, from all shards, about as large as a shard.
+    # Counts of all shards meet in ranges of hashes, each about as large as a few shards. Every
+    # shard sends one row to every range, as a shuffle does with its blocks.
     total = shards.agg(F.sum(F.octet_length("numbers"))).first()[0] or 0
-    ranges = max(8, total // (4 * SHARD_WORDS))
+    ranges = max(8, total // (4 * 4 * SHARD_WORDS))
     pairs = shards.mapInArrow(_pair_counts(ranges), "part int, shard long, pairs binary, counts binary")
     frequent = pairs.groupBy("part").applyInArrow(_frequent_pairs(least), "shard long, frequent binary")
     lists = frequent.where(F.octet_length("frequent") > 0).groupBy("shard").agg(F.collect_list("frequent").alias("frequent"))
-    found = shards.join(lists, "shard").mapInArrow(_phrases, counted).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    return written(words), written(found.where(F.col("f") >= least))
+    packed = "part int, lang string, phrases array<string>, counts array<long>"
+    found = shards.join(lists, "shard").mapInArrow(_phrase_counts(ranges), packed)
+    return written(words), written(found.groupBy("part").applyInArrow(_frequent_phrases(least), counted))
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
