@@ -3,16 +3,19 @@
 ``STAGES`` lists the steps. Each takes (spark, docs, sf_dir) and returns a
 DataFrame, which is written as Parquet and reread as the next step's documents;
 ``sf_dir`` holds the other tables. ``run`` applies all of them.
+
+Every stage takes any columns beside doc_id, text, lang and source, and all but the last
+return them unchanged. Null and empty texts have no language, so the first stage drops
+them; a table without rows stays empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlytics.llm import byte_bpe, language_id, mixing, quality, queries, simhash
 from airlytics.llm.tables import read_table, written
-from airlytics.operators.ordering import with_global_position
 
 # Share of a text's character sequences that its language must know.
 KNOWN_LANGUAGE = 0.5
@@ -21,9 +24,10 @@ KNOWN_LANGUAGE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no learned language, and set lang to the language found."""
     predict = language_id.predict_language(docs, queries.language_filters(docs))
-    found = docs.withColumn("_found", predict("text"))
-    known = (F.col("_found.lang_pred") != language_id.UNKNOWN) & (F.col("_found.score") >= KNOWN_LANGUAGE)
-    return found.where(known).withColumn("lang", F.col("_found.lang_pred")).drop("_found")
+    found = docs.select(F.struct("*").alias("doc"), predict("text").alias("found"))
+    known = (F.col("found.lang_pred") != language_id.UNKNOWN) & (F.col("found.score") >= KNOWN_LANGUAGE)
+    fields = {name: F.col("doc").getField(name) for name in docs.columns} | {"lang": F.col("found.lang_pred")}
+    return found.where(known).select(*[field.alias(name) for name, field in fields.items()])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,32 +36,42 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(quality.quality_score(docs, network)("text") >= queries.GOOD_QUALITY)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a number for every row that is unique and never null.
+def take(docs: DataFrame, key: Column, totals: DataFrame) -> DataFrame:
+    """Repeat or drop rows of ``docs``.
 
-    Ids may be missing or repeated, so they cannot tell rows apart. Numbers
-    ascend with doc_id (null last). Ties are broken by content, so a rerun gives
-    equal rows the same set of numbers however they are stored.
+    Ids may be missing or repeated, so rows are told apart by a ``key`` of their whole
+    content; rows with the same key are interchangeable. ``totals`` has one row per key:
+    rows (how many share it) and times (how often they are taken together). Only what
+    changes is joined to the texts. It grows with the corpus, so it is never broadcast,
+    and the texts are shuffled once at every size.
     """
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64(*docs.columns), F.monotonically_increasing_id()]
-    return with_global_position(docs, order, "_row")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    changes = written(totals.where("times <> rows"))
+    alone = F.when(F.col("rows") > 1, 0).otherwise(F.coalesce("times", F.lit(1)))
+    taken = rows.join(changes.hint("merge"), "key", "left").select("doc", alone.cast("int").alias("times"))
+    equal = changes.where("rows > 1 AND times > 0")
+    if not equal.isEmpty():
+        first = rows.join(equal, "key").dropDuplicates(["key"])
+        taken = taken.unionByName(first.select("doc", F.col("times").cast("int").alias("times")))
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the smallest id."""
-    rows = numbered(docs)
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, radius=3)
-    dropped = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id (a missing one is the largest)."""
+    order = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id")
+    key = F.struct(order, F.xxhash64(*docs.columns).alias("content"))
+    found = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, radius=3)
+    stays = (F.col("component_id") == F.col("doc_id")).cast("int")
+    totals = found.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"), F.max(stays).alias("times"))
+    return take(docs, key, totals)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop rows so that the sources reach their target weights."""
-    rows = numbered(docs)
-    mixed = mixing.mix_documents(rows.select(F.col("_row").alias("doc_id"), "source", "text"))
-    copies = mixed.where("copies <> 1").select(F.col("doc_id").alias("_row"), "copies")
-    times = F.array_repeat(F.lit(1), F.coalesce("copies", F.lit(1)))
-    return rows.join(copies, "_row", "left").withColumn("_copy", F.explode(times)).select(docs.columns)
+    key = F.xxhash64(*docs.columns)
+    mixed = mixing.mix_documents(docs.select(key.alias("doc_id"), "source", "text"))
+    totals = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("rows"), F.sum("copies").alias("times"))
+    return take(docs, key, totals)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
