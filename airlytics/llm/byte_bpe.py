@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from struct import pack
 
@@ -22,6 +23,7 @@ import numpy as np
 import pandas as pd
 import regex
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Stretches that no match of the split pattern crosses.
 _STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
+# Remembered pieces of text and the longest of them: below 120 MB together.
 MEMO_ENTRIES = 300_000
 MEMO_LENGTH = 40
 
@@ -143,17 +146,40 @@ class ByteBpe:
         return ids
 
 
+def _share(spark: SparkSession, rank_file: str, pattern: str) -> Broadcast[ByteBpe]:
+    """The vocabulary on every executor; its size is that of the file, not of the data."""
+    with open(rank_file, "rb") as file:
+        return spark.sparkContext.broadcast(ByteBpe(file.read(), pattern))
+
+
+def round_trip(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> Callable[[Column], Column]:
+    """A column function that encodes texts, decodes the ids and returns only digests of both.
+
+    Its struct has n_tokens, ids_sha256 and decoded_sha256 (lowercase hex). Each text's ids
+    and bytes are gone before the next text, so a batch needs little more memory than its
+    texts. Null counts as empty.
+    """
+    shared = _share(spark, rank_file, pattern)
+
+    def digest(text: str | None) -> tuple[int, str, str]:
+        ids = shared.value.encode(text or "")
+        return len(ids) // 4, sha256(ids).hexdigest(), sha256(shared.value.decode(ids)).hexdigest()
+
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(digest, texts), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return F.pandas_udf(digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string").asNondeterministic()
+
+
 def codec(
     spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN
 ) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions (encode, decode) for the vocabulary in ``rank_file``.
 
-    The file is read on the driver and sent to the executors once; its size is
-    that of the vocabulary, not of the data. ``encode`` takes text and returns
+    ``encode`` takes text and returns
     ids (null: no ids), ``decode`` takes ids and returns the text's bytes.
     """
-    with open(rank_file, "rb") as file:
-        shared = spark.sparkContext.broadcast(ByteBpe(file.read(), pattern))
+    shared = _share(spark, rank_file, pattern)
 
     def encode(texts: pd.Series) -> pd.Series:
         one = shared.value.encode

@@ -85,16 +85,8 @@ def rank_file() -> str:
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Round trip of every document: doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    encode, decode = byte_bpe.codec(spark, rank_file())
-    ids = _documents(spark, sf_dir).select("doc_id", encode("text").alias("ids"))
-    return digests(ids.withColumn("decoded", decode("ids")))
-
-
-def digests(coded: DataFrame) -> DataFrame:
-    def sha(column: str) -> Column:
-        return F.sha2(F.col(column), 256).alias(f"{column}_sha256")
-
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), sha("ids"), sha("decoded"))
+    digests = byte_bpe.round_trip(spark, rank_file())
+    return _documents(spark, sf_dir).select("doc_id", digests("text").alias("coded")).select("doc_id", "coded.*")
 
 
 def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:

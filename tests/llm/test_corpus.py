@@ -383,3 +383,30 @@ def test_pipeline_tells_rows_with_repeated_or_missing_ids_apart(spark):
     sizes = docs.select("source", mixing.count_words(F.col("text")).alias("size"))
     for row in mixing.source_targets(sizes).collect():
         assert abs(60 * sum(n for (source, _), n in mixed.items() if source == row.source) - row.target) <= 60
+
+
+def test_round_trip_digests_equal_the_codec(spark):
+    from hashlib import sha256
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = ["", None, "Grüße, it's 12 o'clock\r\n\t 本", "word " * 500]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n long, text string")
+    rows = docs.select("n", byte_bpe.round_trip(spark, path)("text").alias("got")).select("n", "got.*").collect()
+    with open(path, "rb") as file:
+        bpe = byte_bpe.ByteBpe(file.read())
+    for row in rows:
+        text = texts[row.n] or ""
+        ids = bpe.encode(text)
+        assert tuple(row)[1:] == (len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+
+
+def test_stages_keep_columns_with_clashing_names_and_empty_tables(spark):
+    import corpus_pipeline
+
+    names = "doc_id long, text string, lang string, source string, copies long, times long, key string, doc string"
+    rows = [(i, f"text {i} " + "word " * i, "en", "a", 7, 8, "k", "d") for i in range(1, 30)]
+    docs = spark.createDataFrame(rows, names)
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and set(map(tuple, kept.collect())) <= set(rows)
+        assert stage(spark, docs.limit(0), "").collect() == []
