@@ -35,6 +35,11 @@ def test_stream_reads_every_file_of_a_table(spark, source):
     assert landed.count() == raw.select("record_id").distinct().count()
 
 
+def test_stream_reads_a_table_stored_as_one_file(spark, sf001):
+    landed = jobs.stream_distinct_records(spark, sf001)
+    assert landed.count() == tables.read_raw_readings(spark, sf001).select("record_id").distinct().count()
+
+
 @pytest.mark.parametrize("far", [1e9, 1e17])
 def test_far_coordinates_leave_other_neighbours_alone(spark, far):
     rng = random.Random(8)
