@@ -1,15 +1,17 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's alphabet is bounded: frequent words stand for themselves, any other
-word for its ending. A state is a context of up to three symbols. A context is
-kept if the symbols that follow it differ from what its suffix predicts by more
-than chance (a likelihood-ratio test); its distribution is smoothed with that of
-its suffix. A text is scored from the longest kept context at every word, and
-a symbol's probability is divided among its words by their add-one counts.
-
-Word counts are exact and as many as the corpus has words, so they never meet
-on one machine. Texts are cut into blocks that store each distinct word once;
-a block asks for the counts of its words through one join.
+A state of the tree is a context of up to ``DEPTH`` words. A context is kept if
+what follows it diverges from what its longest kept suffix predicts: each word
+that followed it is predicted from the others that did (leave one out), and the
+context must predict them better than its suffix. Its distribution is smoothed
+with that of its suffix, by the weight that predicted best. A text is scored from
+the longest kept context at every word.
+
+Every context of the corpus is tested, so the tree grows with the corpus and is
+never in one place. Texts are cut into blocks. A block sends each distinct word
+sequence once, with its count, to the range of hashes that the sequence belongs
+to; the range adds up the counts of all blocks and answers. Later passes decide
+on the contexts in the same way. Sequences are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -17,11 +19,10 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -33,41 +34,33 @@ from airlytics.llm.tables import written
 # Stands for the end of a text; no word can hold a line break.
 END = b"\n"
 BLOCK_BYTES = 8 << 20
-# Alphabet: frequent words, endings, and one symbol for the words with any other ending.
-WORDS, ENDINGS = 400, 400
-# A context longer than one symbol holds only the most frequent symbols: this many by length.
-DEEP = {2: 40, 3: 12}
+# Words in the longest contexts.
+DEPTH = 2
+# A context seen once has no other occurrence to predict its next word from, so it can't pass the test.
+LEAST = 2
+# Smoothing: the suffix's prediction counts as much as this many observations.
+WEIGHTS = np.array([2.0, 20.0, 200.0])
+# Least gain of a kept context, in natural log units, and the steps in which gains are added up.
+GAIN, STEP = 3.0, 1 / 256
 
-_BLOCKS = (
-    "block bigint, doc_ids array<bigint>, learns array<boolean>, lengths array<int>, "
-    "words array<bigint>, endings array<int>, counts array<int>, tokens binary"
-)
+_BLOCKS = "block bigint, doc_ids array<bigint>, learns array<boolean>, lengths array<int>, words array<bigint>, tokens binary"
+_ASKED = "part int, kind string, block bigint, keys binary, sums binary"
+_ANSWERS = "part int, kind string, block bigint, answers binary, tokens bigint, words bigint"
 
 
-def _packed(tokens: np.ndarray) -> bytes:
-    """Tokens byte by byte: first the lowest byte of each, last the highest, which is nearly always zero."""
-    return zlib.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _packed(values: np.ndarray) -> bytes:
+    """Integers byte by byte: first the lowest byte of each, last the highest, which is nearly always zero."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0]
 
 
-def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts: distinct words once (hash, ending, count in texts that are learned from), texts as indexes."""
+def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: the hashes of their distinct words once, texts as indexes."""
     task = TaskContext.get().partitionId()
-    schema = pa.schema(
-        [
-            ("block", pa.int64()),
-            ("doc_ids", pa.list_(pa.int64())),
-            ("learns", pa.list_(pa.bool_())),
-            ("lengths", pa.list_(pa.int32())),
-            ("words", pa.list_(pa.int64())),
-            ("endings", pa.list_(pa.int32())),
-            ("counts", pa.list_(pa.int32())),
-            ("tokens", pa.binary()),
-        ]
-    )
     number, size = count(task << 32), 0
     ids: list[int] = []
     learns: list[bool] = []
@@ -76,20 +69,16 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index)).view(np.int64)
-        endings = np.fromiter((int.from_bytes(word[-3:]) for word in index), np.int32, len(index))
-        learned = [text for text, learn in zip(texts, learns, strict=True) if learn]
-        counts = np.bincount(np.concatenate(learned), minlength=len(index)) if learned else np.zeros(len(index))
-        columns = [
-            [next(number)],
-            [ids],
-            [learns],
-            [np.array([len(text) for text in texts], np.int32)],
-            [hashes],
-            [endings],
-            [counts.astype(np.int32)],
-            [_packed(np.concatenate(texts))],
-        ]
-        return pa.record_batch([pa.array(x, field.type) for x, field in zip(columns, schema, strict=True)], schema)
+        return pa.record_batch(
+            {
+                "block": pa.array([next(number)], pa.int64()),
+                "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                "learns": pa.array([learns], pa.list_(pa.bool_())),
+                "lengths": pa.array([np.array([len(text) for text in texts], np.int32)]),
+                "words": pa.array([hashes]),
+                "tokens": pa.array([_packed(np.concatenate(texts))], pa.binary()),
+            }
+        )
 
     for batch in batches:
         for doc_id, learn, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -99,168 +88,162 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(doc_id)
             learns.append(bool(learn))
             size += len(text or "") + 1
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield block()
                 ids, learns, texts, index, size = [], [], [], defaultdict(count().__next__), 0
     if ids:
         yield block()
 
 
-@dataclass
-class Alphabet:
-    """Symbols: word hashes first, then endings, then one for everything else."""
-
-    words: np.ndarray
-    endings: np.ndarray
-    # Per symbol: occurrences and distinct words in the texts learned from.
-    total: np.ndarray
-    distinct: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + len(self.endings) + 1
-
-    def symbols(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """Symbol of each word, given its hash and its ending."""
-        found = np.full(len(words), self.size - 1, np.int32)
-        for keys, values, shift in ((self.endings, endings, len(self.words)), (self.words, words, 0)):
-            if len(keys):
-                order = np.argsort(keys)
-                at = order[np.minimum(np.searchsorted(keys, values, sorter=order), len(keys) - 1)]
-                found = np.where(keys[at] == values, at + shift, found)
-        return found
-
-
-def _alphabet(counts: DataFrame) -> Alphabet:
-    """The most frequent words, and the most frequent endings of all others."""
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS).select("word", "n").toPandas()
-    rest = counts.join(F.broadcast(counts.sparkSession.createDataFrame(top[["word"]], "word bigint")), "word", "left_anti")
-    by_ending = written(rest.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")))
-    ends = by_ending.orderBy(F.desc("n"), "ending").limit(ENDINGS).toPandas()
-    all_n, all_words = by_ending.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    return Alphabet(
-        top.word.to_numpy(np.int64),
-        ends.ending.to_numpy(np.int32),
-        np.concatenate([top.n, ends.n, [all_n - ends.n.sum()]]).astype(float),
-        np.concatenate([np.ones(len(top)), ends.words, [all_words - ends.words.sum()]]).astype(float),
-    )
-
-
-def _contexts(symbols: np.ndarray, place: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each context length: the context's number before each position that has one, and those positions.
-
-    ``place`` is each symbol's position in its text. Symbols are numbered by
-    frequency within words and endings, so ranks below a bound are frequent.
-    """
-    yield 1, symbols[:-1][place[1:] > 0].astype(np.int64), np.flatnonzero(place[1:] > 0) + 1
-    for length, most in DEEP.items():
-        n = len(symbols) - length
-        if n <= 0:
-            continue
-        fits = place[length:] >= length
-        key = np.zeros(n, np.int64)
-        for back in range(length):
-            part = symbols[back : back + n]
-            fits &= part < most
-            key = key * most + part
-        yield length, key[fits], np.flatnonzero(fits) + length
-
-
-def _follow_counts(alphabet: Alphabet) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of (context length, context, next symbol) in the texts that are learned from."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One dense table per length; their size is that of the model, not of the data.
-        size = alphabet.size
-        tables = {k: np.zeros(n * size, np.int32) for k, n in {1: size, **{k: m**k for k, m in DEEP.items()}}.items()}
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = _Block(batch, row)
-                learns = batch.column("learns")[row].values.to_numpy(zero_copy_only=False)
-                learned = np.repeat(learns.astype(bool), block.lengths)
-                symbols, place = alphabet.symbols(block.words, block.endings)[block.tokens][learned], block.place[learned]
-                for length, context, at in _contexts(symbols, place, size):
-                    tables[length] += np.bincount(context * size + symbols[at], minlength=len(tables[length])).astype(np.int32)
-        for length, table in tables.items():
-            found = np.flatnonzero(table)
-            if len(found):
-                yield pa.record_batch(
-                    {
-                        "length": np.full(len(found), length, np.int32),
-                        "key": found,
-                        "n": table[found].astype(np.int64),
-                    }
-                )
-
-    return run
+def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of each sequence made of the one before and one more word."""
+    mixed = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
 class _Block:
-    """One row of the table of blocks as arrays."""
+    """One row of the table of blocks, with the answers it has got so far."""
 
     def __init__(self, batch: pa.RecordBatch, row: int):
         def values(name: str) -> np.ndarray:
             return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
 
         self.lengths = values("lengths")
-        self.words, self.endings = values("words"), values("endings")
-        self.tokens = _unpacked(batch.column("tokens")[row].as_py())
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]]).astype(np.int64)
+        self.tokens = values("words").view(np.uint64)[_unpacked(batch.column("tokens")[row].as_py(), np.uint32)]
         self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.lengths)
+        self.learned = np.repeat(values("learns").astype(bool), self.lengths)
+        self.answers: dict[str, np.ndarray] = {}
+        self.asked: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+        if "found" in batch.schema.names and batch.column("found")[row].is_valid:
+            parts = defaultdict(list)
+            for answer in sorted(batch.column("found")[row].as_py(), key=lambda x: (x["kind"], x["part"])):
+                parts[answer["kind"]].append(_unpacked(answer["answers"], np.int64))
+            self.answers = {kind: np.concatenate(found) for kind, found in parts.items()}
+
+    def follow(self, tokens: int, distinct: int) -> np.ndarray | None:
+        """Probability of every token given the longest kept context before it.
+
+        Goes as far as the answers reach; what is missing then stands in ``asked``.
+        """
+        keys, inverse = np.unique(self.tokens, return_inverse=True)
+        if "count 0" in self.answers:
+            self.known = (self.answers["count 0"] >> 1)[inverse]
+            chance = self.base = (self.known + 1) / (tokens + distinct + 1)
+        else:
+            self.asked["count 0"] = keys, np.bincount(inverse, self.learned)[:, None]
+            self.known = chance = None
+        context, seen = self.tokens, self.known
+        for length in range(1, DEPTH + 1):
+            may = self.place >= length
+            if length > 1:
+                if seen is None:
+                    return None
+                may[1:] &= seen[:-1] >= LEAST
+            at = np.flatnonzero(may)
+            longer = np.zeros_like(context)
+            longer[at] = _joined(context[at - 1], self.tokens[at])
+            keys, first, inverse = np.unique(longer[at], return_index=True, return_inverse=True)
+            answer = self.answers.get(f"count {length}")
+            if answer is None and len(keys):
+                self.asked[f"count {length}"] = keys, np.bincount(inverse, self.learned[at])[:, None]
+                return None
+            if len(keys):
+                follows = np.zeros(len(context), np.int64)
+                follows[at] = (answer >> 1)[inverse]
+                if chance is not None:
+                    chance = self._extended(length, context, seen, follows, at[first[(answer & 1) == 1]], at, chance)
+                context, seen = longer, follows
+        return chance
+
+    def _extended(self, length: int, context: np.ndarray, seen: np.ndarray, follows: np.ndarray, own: np.ndarray,
+                  at: np.ndarray, chance: np.ndarray) -> np.ndarray | None:
+        """Probabilities after the contexts of one length, or None while it is open which of them are kept.
+
+        ``own`` has one position of each sequence that this block reports to its context.
+        """
+        at = at[seen[at - 1] >= LEAST]
+        keys, inverse = np.unique(context[at - 1], return_inverse=True)
+        if not len(keys):
+            return chance
+        kept = self.answers.get(f"state {length}")
+        if kept is None:
+            own = own[seen[own - 1] >= LEAST]
+            n, total, suffix = follows[own][:, None], seen[own - 1][:, None], chance[own][:, None]
+            gains = n * np.log((n - 1 + WEIGHTS * suffix) / ((total - 1 + WEIGHTS) * suffix))
+            where = np.searchsorted(keys, context[own - 1])
+            sums = [np.bincount(where, gain, len(keys)) for gain in np.rint(gains / STEP).T]
+            self.asked[f"state {length}"] = keys, np.stack(sums, axis=1)
+            return None
+        choice = kept[inverse]
+        at, weight = at[choice > 0], WEIGHTS[choice[choice > 0] - 1]
+        chance = chance.copy()
+        chance[at] = (follows[at] + weight * chance[at]) / (seen[at - 1] + weight)
+        return chance
+
+
+def _ask(parts: int, tokens: int, distinct: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What every block has to ask next, dealt out by ranges of hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = _Block(batch, row)
+                block.follow(tokens, distinct)
+                for kind, (keys, sums) in block.asked.items():
+                    cuts = [0, *np.searchsorted(keys, edges), len(keys)]
+                    for part, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                        if low < high:
+                            # Only the highest bytes of sorted hashes repeat; Spark's own compression finds those.
+                            planes = keys[low:high].view(np.uint8).reshape(-1, 8).T.tobytes()
+                            yield pa.record_batch(
+                                {
+                                    "part": pa.array([part], pa.int32()),
+                                    "kind": [kind],
+                                    "block": batch.column("block").slice(row, 1),
+                                    "keys": pa.array([planes], pa.binary()),
+                                    "sums": pa.array([_packed(sums[low:high].astype(np.int64).ravel())], pa.binary()),
+                                }
+                            )
+
+    return run
 
 
-class SuffixTree:
-    """States of the tree with the log probability of every next symbol.
+def _answer(asked: pa.Table) -> pa.Table:
+    """Add up what all blocks sent to one range, and answer each of them.
 
-    ``state[length][context]`` is a context's state, or 0 (the root) if the
-    context was not kept.
+    Counts are answered by twice the total, plus one for the one block that
+    reports the sequence to its context; contexts by their smoothing weight's
+    number, or 0 if they are not kept.
     """
+    keys = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0] for x in asked["keys"].to_pylist()]
+    sizes = [len(x) for x in keys]
+    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.concatenate([_unpacked(x, np.int64) for x in asked["sums"].to_pylist()]).reshape(len(inverse), -1)
+    totals = np.stack([np.bincount(inverse, column) for column in sums.T], axis=1).astype(np.int64)
+    reports = np.zeros(len(inverse), np.int64)
+    if asked["kind"][0].as_py().startswith("count"):
+        learned = np.flatnonzero(sums[:, 0])
+        reports[learned[np.unique(inverse[learned], return_index=True)[1]]] = 1
+        answers = 2 * totals[inverse, 0] + reports
+    else:
+        best = np.where(totals.max(axis=1) * STEP > GAIN, totals.argmax(axis=1) + 1, 0)
+        answers = best[inverse]
+    ends = np.cumsum(sizes)[:-1]
+    return pa.table(
+        {
+            "part": asked["part"],
+            "kind": asked["kind"],
+            "block": asked["block"],
+            "answers": pa.array([_packed(x) for x in np.split(answers, ends)], pa.binary()),
+            "tokens": pa.array([int(x.sum()) for x in np.split(totals[inverse, 0] * reports, ends)], pa.int64()),
+            "words": pa.array([int(x.sum()) for x in np.split(reports, ends)], pa.int64()),
+        }
+    )
+
 
-    def __init__(self, alphabet: Alphabet, counts: pd.DataFrame):
-        self.alphabet, size = alphabet, alphabet.size
-        events = alphabet.total + alphabet.distinct + (np.arange(size) >= len(alphabet.words))
-        rows = [events / events.sum()]
-        self.state: dict[int, np.ndarray] = {}
-        for length, most in {1: size, **DEEP}.items():
-            self.state[length] = np.zeros(size if length == 1 else most**length, np.int32)
-            table = counts[counts.length == length]
-            for context, found in table.groupby(table.key // size):
-                parent = rows[self._suffix_state(int(context), length)]
-                n = np.zeros(size)
-                n[found.key % size] = found.n
-                total, seen = n.sum(), n > 0
-                gain = 2 * np.sum(n[seen] * np.log(n[seen] / total / parent[seen]))
-                freedom = seen.sum()
-                if gain > freedom + 3 * np.sqrt(2 * freedom):
-                    self.state[length][context] = len(rows)
-                    # The more different symbols follow, the more new ones are to come: the suffix predicts those.
-                    rows.append((n + freedom * parent) / (total + freedom))
-        self.log = np.log10(np.array(rows)).astype(np.float32)
-
-    def _suffix_state(self, context: int, length: int) -> int:
-        """State of the longest kept proper suffix of a context."""
-        for shorter in range(length - 1, 0, -1):
-            most = DEEP[length]
-            tail = [context // most**i % most for i in reversed(range(shorter))]
-            base, key = DEEP.get(shorter, 0), 0
-            if shorter > 1 and max(tail) >= base:
-                continue
-            for symbol in tail:
-                key = key * base + symbol
-            if state := self.state[shorter][key]:
-                return int(state)
-        return 0
-
-    def next_symbol_log(self, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol given the longest kept context before it."""
-        state = np.zeros(len(symbols), np.int32)
-        for length, context, at in _contexts(symbols, place, self.alphabet.size):
-            found = self.state[length][context]
-            state[at[found > 0]] = found[found > 0]
-        return self.log[state, symbols].astype(float)
-
-
-def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
+def score_texts(docs: DataFrame, learns: str = "learns", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learn the tree from the rows of ``docs`` whose ``learns`` is true, and score every row.
 
     ``docs`` has doc_id, text and ``learns``; other columns are ignored. A
@@ -273,49 +256,36 @@ def score_texts(docs: DataFrame, learns: str = "learns") -> DataFrame:
     table gives an empty result, and without texts to learn from every token
     is unknown.
     """
-    blocks = written(docs.select("doc_id", learns, "text").mapInArrow(_tokenise, _BLOCKS))
-    words = blocks.select(F.inline(F.arrays_zip("words", "endings", "counts"))).where("counts > 0")
-    counts = words.groupBy(F.col("words").alias("word")).agg(
-        F.sum("counts").alias("n"), F.first("endings").alias("ending")
-    )
-    counts = written(counts)
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    alphabet = _alphabet(counts)
-    follows = blocks.mapInArrow(_follow_counts(alphabet), "length int, key bigint, n bigint")
-    tree = SuffixTree(alphabet, follows.groupBy("length", "key").agg(F.sum("n").alias("n")).toPandas())
-
-    asked = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    answers = asked.join(counts.select("word", "n"), "word").groupBy("block")
-    answers = answers.agg(F.collect_list("at").alias("known_at"), F.collect_list("n").alias("known_n"))
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    texts = docs.select("doc_id", learns, "text")
+    blocks = written(texts.mapInArrow(lambda batches: _tokenise(batches, block_bytes), _BLOCKS))
+    parts = max(1, blocks.count())
+    informed, answers, tokens, distinct = blocks, [], 0, 0
+    for _ in range(DEPTH + 1):
+        asked = informed.mapInArrow(_ask(parts, tokens, distinct), _ASKED)
+        answers.append(written(asked.groupBy("kind", "part").applyInArrow(_answer, _ANSWERS)))
+        if len(answers) == 1:
+            sizes = answers[0].where("kind = 'count 0'").agg(F.sum("tokens"), F.sum("words")).first()
+            tokens, distinct = (size or 0 for size in sizes)
+        found = reduce(DataFrame.unionByName, answers).groupBy("block")
+        found = found.agg(F.collect_list(F.struct("kind", "part", "answers")).alias("found"))
+        informed = blocks.join(found, "block", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        alphabet = tree.alphabet
-        # Divides a symbol's probability among its words and, for endings, one unknown word.
-        spread = np.log10(alphabet.total + alphabet.distinct + (np.arange(alphabet.size) >= len(alphabet.words)))
         for batch in batches:
             for row in range(batch.num_rows):
                 block = _Block(batch, row)
-                n = np.zeros(len(block.words))
-                if (at := batch.column("known_at")[row]).is_valid:
-                    n[at.values.to_numpy()] = batch.column("known_n")[row].values.to_numpy()
-                symbols = alphabet.symbols(block.words, block.endings)
-                own = np.log10(n + 1)
-                base = own - np.log10(tokens + distinct + 1)
-                spelled = (own - spread[symbols])[block.tokens]
-                follow = tree.next_symbol_log(symbols[block.tokens], block.place)
+                chance = block.follow(tokens, distinct)
                 yield pa.record_batch(
                     {
                         "doc_id": batch.column("doc_ids")[row].values,
                         "n_tokens": block.lengths.astype(np.int64),
-                        "n_known": np.add.reduceat((n > 0)[block.tokens].astype(np.int64), block.starts),
+                        "n_known": np.add.reduceat((block.known > 0).astype(np.int64), block.starts),
                         "train_tokens": np.full(len(block.lengths), tokens, np.int64),
-                        "base_score": np.add.reduceat(base[block.tokens], block.starts),
-                        "score": np.add.reduceat(follow + spelled, block.starts),
+                        "base_score": np.add.reduceat(np.log10(block.base), block.starts),
+                        "score": np.add.reduceat(np.log10(chance), block.starts),
                     }
                 )
 
-    return blocks.drop("learns", "counts").join(answers, "block", "left").mapInArrow(
+    return informed.mapInArrow(
         score, "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )

@@ -7,7 +7,7 @@ import base64
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -179,32 +179,66 @@ def test_quality_of_a_long_text_does_not_depend_on_how_it_is_cut(monkeypatch):
     assert network.score([text, b"a"]) == pytest.approx(whole, abs=0.02)
 
 
-def test_suffix_tree_scores(docs, texts):
-    scored = suffix_tree.score_texts(docs.withColumn("learns", F.col("doc_id") % 4 != 0)).toPandas().set_index("doc_id")
-    tokens = [(t or "").encode().lower().split() + [b"\n"] for t in texts]
-    counts = Counter(w for i, t in enumerate(tokens) if i % 4 for w in t)
+def plain_suffix_tree(learned):
+    """Word counts and a function that predicts a word after a context, from plain dictionaries."""
+    counts = Counter(w for words in learned for w in words)
     total, distinct = sum(counts.values()), len(counts)
+    follows = defaultdict(Counter)
+    for words in learned:
+        for length in range(1, suffix_tree.DEPTH + 1):
+            for i in range(length, len(words)):
+                follows[tuple(words[i - length : i])][words[i]] += 1
+    weights = {}
+
+    def chance(word, context):
+        if not context:
+            return (counts[word] + 1) / (total + distinct + 1)
+        shorter, after = chance(word, context[1:]), follows.get(context, {})
+        weight = weights.get(context)
+        return (after.get(word, 0) + weight * shorter) / (sum(after.values()) + weight) if weight else shorter
+
+    for context, after in sorted(follows.items(), key=lambda x: len(x[0])):
+        n, gains = sum(after.values()), {}
+        if n > 1:
+            for weight in suffix_tree.WEIGHTS:
+                shorter = {w: chance(w, context[1:]) for w in after}
+                gains[weight] = sum(
+                    c * math.log((c - 1 + weight * shorter[w]) / (n - 1 + weight) / shorter[w]) for w, c in after.items()
+                )
+            best = max(gains, key=gains.get)
+            if gains[best] > suffix_tree.GAIN:
+                weights[context] = best
+    return counts, chance, weights
+
+
+@pytest.mark.parametrize("block_bytes", [400, 8 << 20])
+def test_suffix_tree_scores_equal_a_plain_tree(spark, texts, block_bytes):
+    rng = random.Random(8)
+    phrases = ["in the end of the day", "the end is near", "at the end of the road we", "a day in the park"]
+    texts = [t for t in texts if len(t or "") < 5000] + [" ".join(rng.choices(phrases, k=9)) for _ in range(40)]
+    tokens = [(t or "").encode().lower().split() + [b"\n"] for t in texts]
+    counts, chance, weights = plain_suffix_tree([words for i, words in enumerate(tokens) if i % 4])
+    assert {len(context) for context in weights} == {1, 2}
+    for context in list(weights)[::20]:
+        # One unknown word takes the rest of the probability.
+        assert sum(chance(w, context) for w in [*counts, b"?"]) == pytest.approx(1)
+    docs = spark.createDataFrame([(i, t, i % 4 != 0) for i, t in enumerate(texts)], "doc_id long, text string, learns boolean")
+    scored = suffix_tree.score_texts(docs.repartition(2), block_bytes=block_bytes).toPandas().set_index("doc_id")
+    assert len(scored) == len(texts) and (scored.train_tokens == sum(counts.values())).all()
     for i, words in enumerate(tokens):
-        base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words)
-        assert scored.base_score[i] == pytest.approx(base)
         assert (scored.n_tokens[i], scored.n_known[i]) == (len(words), sum(counts[w] > 0 for w in words))
-    assert (scored.train_tokens == total).all() and (scored.score < 0).all()
+        assert scored.base_score[i] == pytest.approx(sum(math.log10(chance(w, ())) for w in words))
+        expected = sum(math.log10(chance(w, tuple(words[max(0, at - suffix_tree.DEPTH) : at]))) for at, w in enumerate(words))
+        assert scored.score[i] == pytest.approx(expected)
+
+
+def test_suffix_tree_that_learned_nothing(docs):
     nothing = suffix_tree.score_texts(docs.withColumn("learns", F.lit(False)))
     assert nothing.agg(F.sum("n_known")).first()[0] == 0
+    assert nothing.count() == docs.count()
     assert suffix_tree.score_texts(docs.limit(0).withColumn("learns", F.lit(True))).count() == 0
 
 
-def test_suffix_tree_states_are_distributions():
-    import pandas as pd
-
-    alphabet = suffix_tree.Alphabet(np.arange(5), np.arange(3), np.full(9, 50.0), np.ones(9))
-    # The symbol 0 is followed by 1 nearly always, any other by anything.
-    rows = [(1, c * 9 + n, 500 if (c, n) == (0, 1) else 5) for c in range(9) for n in range(9)]
-    tree = suffix_tree.SuffixTree(alphabet, pd.DataFrame(rows, columns=["length", "key", "n"]))
-    assert (10.0**tree.log).sum(axis=1) == pytest.approx(np.ones(len(tree.log)), rel=1e-5)
-    assert tree.state[1].tolist() == [1] + [0] * 8
-
-
 def test_weighted_sampling_estimates_generalised_jaccard(docs, texts):
     found = weighted_sampling.fingerprint_with_edits(docs).toPandas().set_index("doc_id")
     errors = []
