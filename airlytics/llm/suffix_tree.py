@@ -11,7 +11,7 @@ Every context of the corpus is tested, so the tree grows with the corpus and is
 never in one place. Texts are cut into blocks. A block sends each distinct word
 sequence once, with its count, to the range of hashes that the sequence belongs
 to; the range adds up the counts of all blocks and answers. Later passes decide
-on the contexts in the same way. Sequences are told apart by 64-bit hashes.
+on the contexts in the same way. Sequences are told apart by 56-bit hashes.
 """
 
 from __future__ import annotations
@@ -96,9 +96,9 @@ def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
 
 
 def _joined(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of each sequence made of the one before and one more word."""
+    """56-bit hash of each sequence made of the one before and one more word; the lowest byte is zero and costs no space."""
     mixed = (before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
-    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) & np.uint64(2**64 - 256)
 
 
 class _Block:
@@ -134,26 +134,35 @@ class _Block:
             self.asked["count 0"] = keys, np.bincount(inverse, self.learned)[:, None]
             self.known = chance = None
         context, seen = self.tokens, self.known
+        # Whether all learned occurrences of the sequence before are in this block.
+        alone = np.zeros(len(context), bool)
         for length in range(1, DEPTH + 1):
             may = self.place >= length
             if length > 1:
-                if seen is None:
-                    return None
                 may[1:] &= seen[:-1] >= LEAST
             at = np.flatnonzero(may)
+            if not len(at):
+                break
             longer = np.zeros_like(context)
             longer[at] = _joined(context[at - 1], self.tokens[at])
             keys, first, inverse = np.unique(longer[at], return_index=True, return_inverse=True)
-            answer = self.answers.get(f"count {length}")
-            if answer is None and len(keys):
-                self.asked[f"count {length}"] = keys, np.bincount(inverse, self.learned[at])[:, None]
-                return None
-            if len(keys):
-                follows = np.zeros(len(context), np.int64)
-                follows[at] = (answer >> 1)[inverse]
-                if chance is not None:
-                    chance = self._extended(length, context, seen, follows, at[first[(answer & 1) == 1]], at, chance)
-                context, seen = longer, follows
+            totals = np.bincount(inverse, self.learned[at]).astype(np.int64)
+            local, reports = totals[inverse], totals > 0
+            # Then those of the longer sequence are, too, and no other block needs to be asked.
+            asks = ~(alone[at] | alone[at - 1])[first]
+            if asks.any():
+                answer = self.answers.get(f"count {length}")
+                if answer is None:
+                    self.asked[f"count {length}"] = keys[asks], totals[asks][:, None]
+                    return None
+                totals[asks], reports[asks] = answer >> 1, answer & 1
+            follows = np.zeros(len(context), np.int64)
+            follows[at] = totals[inverse]
+            if chance is not None:
+                chance = self._extended(length, context, seen, follows, at[first[reports]], at, chance)
+            alone[:] = False
+            alone[at] = follows[at] == local
+            context, seen = longer, follows
         return chance
 
     def _extended(self, length: int, context: np.ndarray, seen: np.ndarray, follows: np.ndarray, own: np.ndarray,
