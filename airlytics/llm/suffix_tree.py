@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlytics.llm.tables import written
+from airlytics.llm.tables import written, written_in_buckets
 
 # Stands for the end of a text; no word can hold a line break.
 END = b"\n"
@@ -266,7 +266,7 @@ def score_texts(docs: DataFrame, learns: str = "learns", block_bytes: int = BLOC
     is unknown.
     """
     texts = docs.select("doc_id", learns, "text")
-    blocks = written(texts.mapInArrow(lambda batches: _tokenise(batches, block_bytes), _BLOCKS))
+    blocks = written_in_buckets(texts.mapInArrow(lambda batches: _tokenise(batches, block_bytes), _BLOCKS), "block")
     parts = max(1, blocks.count())
     informed, answers, tokens, distinct = blocks, [], 0, 0
     for _ in range(DEPTH + 1):
@@ -277,7 +277,7 @@ def score_texts(docs: DataFrame, learns: str = "learns", block_bytes: int = BLOC
             tokens, distinct = (size or 0 for size in sizes)
         found = reduce(DataFrame.unionByName, answers).groupBy("block")
         found = found.agg(F.collect_list(F.struct("kind", "part", "answers")).alias("found"))
-        informed = blocks.join(found, "block", "left")
+        informed = blocks.join(found.hint("merge"), "block", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,6 +29,21 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Write ``df`` as :func:`written` does, bucketed by ``key``: later joins on it shuffle only their other side.
+
+    The table's name is gone from the catalog afterwards; its files stay in the checkpoint folder.
+    """
+    spark = df.sparkSession
+    name = f"table_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.format("parquet").bucketBy(buckets, key).option("path", f"{checkpoint_dir(spark)}/{name}")
+    writer.saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """The split rule for learning: CRC-32 of the id's text, modulo ``divisor`` (0 for a null id)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % divisor, F.lit(0))
