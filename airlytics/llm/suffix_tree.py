@@ -110,7 +110,12 @@ class _Block:
 
         self.lengths = values("lengths")
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]]).astype(np.int64)
-        self.tokens = values("words").view(np.uint64)[_unpacked(batch.column("tokens")[row].as_py(), np.uint32)]
+        # Distinct words by hash, and the place of each token's word among them.
+        words = values("words").view(np.uint64)
+        order, place = np.argsort(words), np.empty(len(words), np.int64)
+        place[order] = np.arange(len(words))
+        self.words, self.word = words[order], place[_unpacked(batch.column("tokens")[row].as_py(), np.uint32)]
+        self.tokens = self.words[self.word]
         self.place = np.arange(len(self.tokens)) - np.repeat(self.starts, self.lengths)
         self.learned = np.repeat(values("learns").astype(bool), self.lengths)
         self.answers: dict[str, np.ndarray] = {}
@@ -126,14 +131,14 @@ class _Block:
 
         Goes as far as the answers reach; what is missing then stands in ``asked``.
         """
-        keys, inverse = np.unique(self.tokens, return_inverse=True)
         if "count 0" in self.answers:
-            self.known = (self.answers["count 0"] >> 1)[inverse]
+            self.known = (self.answers["count 0"] >> 1)[self.word]
             chance = self.base = (self.known + 1) / (tokens + distinct + 1)
         else:
-            self.asked["count 0"] = keys, np.bincount(inverse, self.learned)[:, None]
+            self.asked["count 0"] = self.words, np.bincount(self.word, self.learned)[:, None]
             self.known = chance = None
-        context, seen = self.tokens, self.known
+        # The sequence that ends at each token: its place among the distinct ones, and how often it was learned.
+        contexts, context, seen = self.words, self.word, self.known
         # Whether all learned occurrences of the sequence before are in this block.
         alone = np.zeros(len(context), bool)
         for length in range(1, DEPTH + 1):
@@ -143,9 +148,8 @@ class _Block:
             at = np.flatnonzero(may)
             if not len(at):
                 break
-            longer = np.zeros_like(context)
-            longer[at] = _joined(context[at - 1], self.tokens[at])
-            keys, first, inverse = np.unique(longer[at], return_index=True, return_inverse=True)
+            longer = _joined(contexts[context[at - 1]], self.tokens[at])
+            keys, first, inverse = np.unique(longer, return_index=True, return_inverse=True)
             totals = np.bincount(inverse, self.learned[at]).astype(np.int64)
             local, reports = totals[inverse], totals > 0
             # Then those of the longer sequence are, too, and no other block needs to be asked.
@@ -159,32 +163,34 @@ class _Block:
             follows = np.zeros(len(context), np.int64)
             follows[at] = totals[inverse]
             if chance is not None:
-                chance = self._extended(length, context, seen, follows, at[first[reports]], at, chance)
+                chance = self._extended(length, contexts, context, seen, follows, at[first[reports]], at, chance)
             alone[:] = False
             alone[at] = follows[at] == local
-            context, seen = longer, follows
+            contexts, context, seen = keys, np.zeros(len(context), np.int64), follows
+            context[at] = inverse
         return chance
 
-    def _extended(self, length: int, context: np.ndarray, seen: np.ndarray, follows: np.ndarray, own: np.ndarray,
-                  at: np.ndarray, chance: np.ndarray) -> np.ndarray | None:
+    def _extended(self, length: int, contexts: np.ndarray, context: np.ndarray, seen: np.ndarray, follows: np.ndarray,
+                  own: np.ndarray, at: np.ndarray, chance: np.ndarray) -> np.ndarray | None:
         """Probabilities after the contexts of one length, or None while it is open which of them are kept.
 
         ``own`` has one position of each sequence that this block reports to its context.
         """
         at = at[seen[at - 1] >= LEAST]
-        keys, inverse = np.unique(context[at - 1], return_inverse=True)
-        if not len(keys):
+        if not len(at):
             return chance
+        used = np.zeros(len(contexts), bool)
+        used[context[at - 1]] = True
+        number = np.cumsum(used) - 1
         kept = self.answers.get(f"state {length}")
         if kept is None:
             own = own[seen[own - 1] >= LEAST]
             n, total, suffix = follows[own][:, None], seen[own - 1][:, None], chance[own][:, None]
             gains = n * np.log((n - 1 + WEIGHTS * suffix) / ((total - 1 + WEIGHTS) * suffix))
-            where = np.searchsorted(keys, context[own - 1])
-            sums = [np.bincount(where, gain, len(keys)) for gain in np.rint(gains / STEP).T]
-            self.asked[f"state {length}"] = keys, np.stack(sums, axis=1)
+            sums = [np.bincount(number[context[own - 1]], gain, used.sum()) for gain in np.rint(gains / STEP).T]
+            self.asked[f"state {length}"] = contexts[used], np.stack(sums, axis=1)
             return None
-        choice = kept[inverse]
+        choice = kept[number[context[at - 1]]]
         at, weight = at[choice > 0], WEIGHTS[choice[choice > 0] - 1]
         chance = chance.copy()
         chance[at] = (follows[at] + weight * chance[at]) / (seen[at - 1] + weight)
