@@ -19,9 +19,11 @@ from airlytics.operators import (
     cube,
     dedup,
     describe,
+    episodes,
     exceedance,
     facets,
     filters,
+    harmonize,
     limits,
     neighbors,
     pivot,
@@ -29,6 +31,7 @@ from airlytics.operators import (
     rankings,
     sampling,
     stations,
+    tiles,
     trends,
     ttest,
 )
@@ -337,6 +340,23 @@ def monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.monthly_trends(_clean(spark, source_dir))
 
 
+def map_tiles(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+              max_zoom: int = tiles.MAX_ZOOM) -> DataFrame:
+    """Write the map's cells at every zoom level as a table, and return it."""
+    cells = tiles.map_tiles(_clean(spark, source_dir), max_zoom)
+    path = output_dir or dashboard.scratch_output(spark, "map_tiles")
+    sinks.write_table(cells, path)
+    return spark.read.schema(cells.schema).parquet(path)
+
+
+def pollution_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return episodes.pollution_episodes(_clean(spark, source_dir))
+
+
+def harmonize_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return harmonize.harmonize_readings(_clean(spark, source_dir), _aliases(spark, source_dir))
+
+
 def station_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stations of current and archived readings."""
     archive = tables.read_table(spark, source_dir, tables.ARCHIVE_READINGS, tables.RAW_READINGS_SCHEMA)
