@@ -16,6 +16,7 @@ from airlytics.operators import (
     arrivals,
     boxplot,
     continent,
+    cross_check,
     cube,
     dedup,
     describe,
@@ -23,6 +24,7 @@ from airlytics.operators import (
     exceedance,
     facets,
     filters,
+    forecast,
     harmonize,
     limits,
     neighbors,
@@ -363,6 +365,14 @@ def station_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.station_registry([_parsed(spark, source_dir), parse_readings(archive)])
 
 
+def cross_check_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cross_check.cross_check_stations(_clean(spark, source_dir))
+
+
+def forecast_daily_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_daily_levels(_clean(spark, source_dir))
+
+
 def train_classification_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return classification.compare_models(_clean(spark, source_dir))
 

@@ -28,10 +28,12 @@ all parts are ranked together.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airlytics.operators.ordering import with_global_position
 from airlytics.runtime import cut_lineage, sized_broadcast
@@ -92,18 +94,20 @@ def _cell_sizes(first: float, core: float, last: float) -> list[float]:
     return sizes
 
 
-def _block_queries(sites: DataFrame, size: float) -> DataFrame:
+def _block_queries(sites: DataFrame, size: float, within: Sequence[str] = ()) -> DataFrame:
     """Each query point once per cell of its 3 x 3 block."""
     offsets = F.array(
         *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
     )
     cells = sites.select(
+        *within,
         F.col("latitude").alias("q_lat"),
         F.col("longitude").alias("q_lon"),
         _cell("latitude", size).alias("qx"),
         _cell("longitude", size).alias("qy"),
     )
     return cells.select(
+        *within,
         "q_lat",
         "q_lon",
         F.inline(
@@ -115,8 +119,9 @@ def _block_queries(sites: DataFrame, size: float) -> DataFrame:
     )
 
 
-def _voter_cells(slots: DataFrame, size: float) -> DataFrame:
+def _voter_cells(slots: DataFrame, size: float, within: Sequence[str] = ()) -> DataFrame:
     return slots.select(
+        *within,
         F.col("latitude").alias("v_lat"),
         F.col("longitude").alias("v_lon"),
         F.col("city").alias("neighbor_city"),
@@ -132,53 +137,57 @@ def rank_neighbors(pairs: DataFrame, k: int, site: list[str] = SITE) -> DataFram
     return pairs.withColumn("neighbor_rank", F.row_number().over(w)).where(F.col("neighbor_rank") <= k)
 
 
-def _split_full_cells(queries: DataFrame, voters_in_cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_full_cells(queries: DataFrame, voters_in_cells: DataFrame,
+                      cell: list[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides with a column ``part``: full cells are cut into parts, and their queries go to each part."""
-    in_cell = voters_in_cells.groupBy("cx", "cy").agg(F.ceil(F.count(F.lit(1)) / FULL_CELL).alias("parts"))
+    in_cell = voters_in_cells.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / FULL_CELL).alias("parts"))
     full = sized_broadcast(in_cell.where("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
-    split_voters = voters_in_cells.join(full, ["cx", "cy"], "left").withColumn(
+    split_voters = voters_in_cells.join(full, cell, "left").withColumn(
         "part", F.pmod(F.xxhash64("v_lat", "v_lon", "neighbor_record_id"), parts)
     )
-    split_queries = queries.join(full, ["cx", "cy"], "left").withColumn(
+    split_queries = queries.join(full, cell, "left").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
     )
     return split_queries.drop("parts"), split_voters.drop("parts")
 
 
-def _fullest_cell(slots: DataFrame, size: float) -> int:
+def _fullest_cell(slots: DataFrame, size: float, within: Sequence[str] = ()) -> int:
     """Voter rows in the fullest cell of side ``size``."""
-    cells = slots.groupBy(_cell("latitude", size), _cell("longitude", size)).agg(F.count(F.lit(1)).alias("n"))
+    cells = slots.groupBy(*within, _cell("latitude", size), _cell("longitude", size)).agg(F.count(F.lit(1)).alias("n"))
     return cells.agg(F.max("n")).first()[0]
 
 
 def _ranked_pairs(queries: DataFrame, voters_in_cells: DataFrame, k: int, elsewhere: bool = False,
-                  split: bool = False) -> DataFrame:
+                  split: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """The k nearest voters of each query among those of its block, by (distance, city, record_id)."""
     d_lat = F.col("q_lat") - F.col("v_lat")
     d_lon = F.col("q_lon") - F.col("v_lon")
-    keys = ["cx", "cy"]
+    keys = [*within, "cx", "cy"]
     if split:
-        queries, voters_in_cells = _split_full_cells(queries, voters_in_cells)
-        keys.append("part")
+        queries, voters_in_cells = _split_full_cells(queries, voters_in_cells, keys)
+        keys = [*keys, "part"]
     met = queries.join(voters_in_cells, keys)
     if elsewhere:
         met = met.where((F.col("q_lat") != F.col("v_lat")) | (F.col("q_lon") != F.col("v_lon")))
     pairs = met.select(
+        *within,
         "q_lat",
         "q_lon",
         "neighbor_record_id",
         "neighbor_city",
         F.sqrt(d_lat * d_lat + d_lon * d_lon).alias("distance"),
     )
-    return rank_neighbors(pairs, k, ["q_lat", "q_lon"])
+    return rank_neighbors(pairs, k, [*within, "q_lat", "q_lon"])
 
 
 def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGHBORS,
-                  elsewhere: bool = False) -> DataFrame:
+                  elsewhere: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """For every distinct candidate coordinate, its k nearest voter rows.
 
-    With ``elsewhere``, voters at the candidate's own position don't count.
+    With ``elsewhere``, voters at the candidate's own position don't count. With
+    ``within``, columns of both tables without nulls, only voters that are equal in
+    them count, and the output begins with them.
     Output: latitude, longitude, neighbor_rank (1..k by distance, then city,
     then record_id), neighbor_record_id, neighbor_city, distance.
     """
@@ -187,8 +196,8 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         "latitude double, longitude double, neighbor_rank int, neighbor_record_id bigint, "
         "neighbor_city string, distance double"
     )
-    sites = candidate_sites.select(*SITE).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    slots = slots.select(*SITE, "city", "record_id").persist(StorageLevel.MEMORY_AND_DISK)
+    sites = candidate_sites.select(*within, *SITE).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    slots = slots.select(*within, *SITE, "city", "record_id").persist(StorageLevel.MEMORY_AND_DISK)
     kept = [sites, slots]
     try:
         stats = (
@@ -208,7 +217,8 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
             .first()
         )
         if stats["queries"] == 0 or stats["voter_sites"] == 0:
-            return spark.createDataFrame([], schema)
+            keys = slots.select(*within).schema.fields
+            return spark.createDataFrame([], StructType([*keys, *spark.createDataFrame([], schema).schema.fields]))
 
         extent = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"])
         # The last round's cell is wider than all the data, so its 3 x 3 block is everything.
@@ -224,7 +234,7 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         first_size = min(final_size, math.sqrt(area / stats["voter_sites"]))
         # Where a cell may be full, the rounds start from smaller cells: stations crowd in cities.
         split = stats["voters"] > FULL_CELL
-        while split and first_size > 1e-9 * final_size and _fullest_cell(slots, first_size) > FULL_CELL:
+        while split and first_size > 1e-9 * final_size and _fullest_cell(slots, first_size, within) > FULL_CELL:
             first_size /= GROWTH
         core = max(lat_core[1] - lat_core[0], lon_core[1] - lon_core[0])
         sizes = _cell_sizes(first_size, core, final_size)
@@ -235,27 +245,28 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         pending, pending_count = sites, stats["queries"]
         for size in sizes:
             ranked = cut_lineage(
-                _ranked_pairs(_block_queries(pending, size), _voter_cells(slots, size), k, elsewhere, split)
+                _ranked_pairs(_block_queries(pending, size, within), _voter_cells(slots, size, within), k, elsewhere,
+                              split, within)
             )
             if size == sizes[-1]:
                 settled_parts.append(ranked)
                 break
             done = (
-                ranked.groupBy("q_lat", "q_lon")
+                ranked.groupBy(*within, "q_lat", "q_lon")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("kth"))
                 .where((F.col("n") == k) & (F.col("kth") < F.lit(size * _MARGIN) - rounding))
-                .select(F.col("q_lat").alias("latitude"), F.col("q_lon").alias("longitude"))
+                .select(*within, F.col("q_lat").alias("latitude"), F.col("q_lon").alias("longitude"))
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
             kept.append(done)
             settled_parts.append(
-                ranked.join(done.select(F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")),
-                            ["q_lat", "q_lon"], "left_semi")
+                ranked.join(done.select(*within, F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")),
+                            [*within, "q_lat", "q_lon"], "left_semi")
             )
             settled = done.count()
             if settled == pending_count:
                 break
-            pending = cut_lineage(pending.join(done, SITE, "left_anti"))
+            pending = cut_lineage(pending.join(done, [*within, *SITE], "left_anti"))
             pending_count -= settled
 
         result = settled_parts[0]
@@ -264,6 +275,7 @@ def nearest_sites(candidate_sites: DataFrame, slots: DataFrame, k: int = K_NEIGH
         # The settled rows are read back from checkpoints, so nothing persisted is needed past here.
         return cut_lineage(
             result.select(
+                *within,
                 F.col("q_lat").alias("latitude"),
                 F.col("q_lon").alias("longitude"),
                 F.col("neighbor_rank").cast("int").alias("neighbor_rank"),
