@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.llm.sampling import sample_ids
@@ -35,17 +35,22 @@ def _is_letter(codes: np.ndarray) -> np.ndarray:
     return _letter_table[0][codes]
 
 
-def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the n-grams of all texts, the text that each comes from, and letters per text.
+def ngrams(pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the n-grams of all pieces (see :func:`_blocks`), the piece that each comes from, and letters per piece.
 
-    Letters are lower-cased and anything else counts as a space; n-grams that
-    begin with two spaces or hold no letter are left out.
+    Anything but a letter counts as a space; n-grams that begin with two spaces or
+    hold no letter are left out. What begins behind the first ``BLOCK`` characters of
+    a piece belongs to the next one.
     """
-    lower = [f" {text.lower()} " for text in texts]
-    codes = np.frombuffer("".join(lower).encode("utf-32-le", "replace"), np.uint32)
-    owner = np.repeat(np.arange(len(texts)), [len(text) for text in lower])
+    codes = np.frombuffer("".join(pieces).encode("utf-32-le", "replace"), np.uint32)
+    lengths = np.array([len(piece) for piece in pieces], np.int64)
+    owner = np.repeat(np.arange(len(pieces)), lengths)
+    own = np.ones(len(codes), bool)
+    for end, length in zip(lengths.cumsum(), lengths, strict=True):
+        if length > BLOCK:
+            own[end - length + BLOCK : end] = False
     letter = _is_letter(codes)
-    letters = np.bincount(owner[letter], minlength=len(texts))
+    letters = np.bincount(owner[letter & own], minlength=len(pieces))
     codes = np.where(letter, codes, 32).astype(np.uint64)
     hashes, owners = [], []
     rolling = codes.copy()
@@ -53,6 +58,7 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rolling = rolling[:-1] * _MIX[0] + codes[n - 1 :]
         if n in LENGTHS and len(rolling):
             inside = (owner[: len(rolling)] == owner[n - 1 :]) & (letter[: len(rolling)] | letter[1 : len(rolling) + 1])
+            inside &= own[: len(rolling)]
             mixed = rolling[inside] * _MIX[1]
             hashes.append(mixed ^ (mixed >> np.uint64(29)))
             owners.append(owner[: len(rolling)][inside])
@@ -64,8 +70,10 @@ def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class LanguageFilters:
     """Bloom filters of up to 64 languages a word, one bit per language."""
 
-    def __init__(self, grams: dict[str, np.ndarray], bits: int = 21):
+    def __init__(self, grams: dict[str, np.ndarray]):
         self.languages = list(grams)
+        # At least 32 positions for each n-gram of the largest language.
+        bits = max(21, (32 * max((len(found) for found in grams.values()), default=0)).bit_length())
         self.shift = np.uint64(64 - bits)
         words = -(-len(grams) // 64)
         kind = np.uint8 if len(grams) <= 8 else np.uint64
@@ -80,21 +88,20 @@ class LanguageFilters:
     def _places(self, hashes: np.ndarray) -> list[np.ndarray]:
         return [(hashes * mix >> self.shift).astype(np.int64) for mix in _MIX[:PROBES]]
 
-    def counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Corrected hits (texts x languages), n-grams and letters of each text."""
-        hashes, owner, letters = ngrams(texts)
-        total = np.bincount(owner, minlength=len(texts))
+    def counts(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hits (pieces x languages), n-grams and letters of each piece."""
+        hashes, owner, letters = ngrams(pieces)
+        total = np.bincount(owner, minlength=len(pieces))
         places = self._places(hashes)
-        hits = np.zeros((len(texts), len(self.languages)))
+        hits = np.zeros((len(pieces), len(self.languages)))
         for word, table in enumerate(self.table):
             contains = table[places[0]]
             for at in places[1:]:
                 contains &= table[at]
             for i in range(word * 64, min(word * 64 + 64, len(self.languages))):
                 has = (contains >> table.dtype.type(i % 64)) & table.dtype.type(1)
-                hits[:, i] = np.bincount(owner, weights=has, minlength=len(texts))
-        corrected = (hits - total[:, None] * self.by_chance) / (1 - self.by_chance)
-        return np.maximum(corrected, 0), total, letters
+                hits[:, i] = np.bincount(owner, weights=has, minlength=len(pieces))
+        return hits, total, letters
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score (share of the n-grams that the language contains) of each text."""
@@ -104,6 +111,7 @@ class LanguageFilters:
                 np.add.at(sums, of, found)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        hits = np.maximum((hits - total[:, None] * self.by_chance) / (1 - self.by_chance), 0)
         best = hits.argmax(axis=1)
         score = np.where(letters > 0, hits[np.arange(len(texts)), best] / np.maximum(total, 1), 0.0)
         names = [self.languages[i] if n else UNKNOWN for i, n in zip(best, letters, strict=True)]
@@ -111,13 +119,18 @@ class LanguageFilters:
 
 
 def _blocks(texts: list[str]) -> Iterator[tuple[list[str], list[int]]]:
-    """Pieces of at most about ``BLOCK`` characters with the text that each belongs to."""
+    """Lists of pieces, about ``BLOCK`` characters together, with the text that each belongs to.
+
+    Texts are lower-cased between two spaces. Of a longer text, every piece also holds the
+    characters that complete the n-grams beginning in its first ``BLOCK``.
+    """
     part: list[str] = []
     of: list[int] = []
     size = 0
     for i, text in enumerate(texts):
-        for at in range(0, max(1, len(text)), BLOCK):
-            piece = text[at : at + BLOCK]
+        text = f" {text.lower()} "
+        for at in range(0, len(text), BLOCK):
+            piece = text[at : at + BLOCK + max(LENGTHS) - 1]
             if size + len(piece) > BLOCK and part:
                 yield part, of
                 part, of, size = [], [], 0
@@ -128,11 +141,15 @@ def _blocks(texts: list[str]) -> Iterator[tuple[list[str], list[int]]]:
         yield part, of
 
 
+def _distinct_ngrams(text: str) -> np.ndarray:
+    return np.unique(np.concatenate([np.unique(ngrams(pieces)[0]) for pieces, _ in _blocks([text])]))
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         table = batch.to_pandas()
         for label, rows in table.groupby("label"):
-            found = [np.unique(ngrams([text])[0]) for text in rows.text if text]
+            found = [_distinct_ngrams(text) for text in rows.text if text]
             if found:
                 grams, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.record_batch(
@@ -144,27 +161,24 @@ def learn_filters(
     docs: DataFrame,
     lang: str = "lang",
     docs_per_language: int = 1000,
-    grams_per_language: int = 60_000,
     least_share: float = 0.01,
 ) -> LanguageFilters:
     """Fit the filters on the rows of ``docs`` (doc_id, text and ``lang``).
 
     At most ``docs_per_language`` documents of each non-null language are read.
-    A language's filter holds the n-grams that at least ``least_share`` of its
-    documents contain, the ``grams_per_language`` most frequent at most, so the
-    model's size does not depend on the corpus.
+    A language's filter holds every n-gram that at least ``least_share`` of these
+    documents contain: rarer ones are mostly names and foreign words. An empty
+    table gives filters without languages, which find every text ``und``; a repeated
+    doc_id counts as often as it occurs, and other columns are ignored.
     """
     chosen = sample_ids(docs, lang, docs_per_language)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     counted = sample.mapInArrow(_document_frequencies, "label string, gram bigint, n bigint")
     counted = counted.groupBy("label", "gram").agg(F.sum("n").alias("n"))
     sizes = chosen.groupBy("label").agg(F.count("*").alias("docs"))
-    order = Window.partitionBy("label").orderBy(F.desc("n"), "gram")
     kept = (
         counted.join(F.broadcast(sizes), "label")
         .where(F.col("n") >= F.greatest(F.lit(1.0), least_share * F.col("docs")))
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= grams_per_language)
         .select("label", "gram")
         .toPandas()
     )

@@ -101,6 +101,16 @@ def _vectors(table: pa.Table) -> np.ndarray:
     return column.flatten().to_numpy().astype(float).reshape(len(column), -1)
 
 
+def _largest(scores: np.ndarray, places: np.ndarray, keep: int) -> np.ndarray:
+    """Columns of the ``keep`` largest scores of each row; where more are equal, those of the smallest places."""
+    top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+    least = np.take_along_axis(scores, top, 1).min(axis=1, keepdims=True)
+    tied = (scores >= least).sum(axis=1) > keep
+    if tied.any():
+        top[tied] = np.lexsort((places[tied], -scores[tied]), axis=1)[:, :keep]
+    return top
+
+
 def _search(space: Space, k: int, index: pa.Table, queries: pa.Table) -> pa.Table:
     """Best ``k`` rows of one cell for each query, given the squared distance it has reached elsewhere."""
     schema = pa.schema(
@@ -112,6 +122,8 @@ def _search(space: Space, k: int, index: pa.Table, queries: pa.Table) -> pa.Tabl
     )
     if not index.num_rows or not queries.num_rows:
         return schema.empty_table()
+    # In order of vec_id, so that a smaller row number settles a tie.
+    index = index.sort_by("vec_id")
     vectors, wanted = _vectors(index), _vectors(queries)
     ids = index.column("vec_id").to_numpy()
     reached = queries.column("reached").to_numpy().astype(float)
@@ -121,7 +133,8 @@ def _search(space: Space, k: int, index: pa.Table, queries: pa.Table) -> pa.Tabl
     order = np.argsort(apart, axis=1, kind="stable")
     limit = chi_square_quantile(1 - MISSED)
     own = (wanted**2).sum(axis=1) + space.norm**2
-    # Twice as many as asked for are kept until the exact order is known.
+    # Products of equal value may differ in their last digits here, so twice as many as
+    # asked for are kept until they are summed alike.
     keep = 2 * k
     best = np.full((len(wanted), keep), -np.inf)
     rows = np.full((len(wanted), keep), -1)
@@ -135,7 +148,7 @@ def _search(space: Space, k: int, index: pa.Table, queries: pa.Table) -> pa.Tabl
             inside = tree.rows[leaf]
             scores = np.hstack([best[who], wanted[who] @ vectors[inside].T])
             places = np.hstack([rows[who], np.broadcast_to(inside, (len(who), len(inside)))])
-            top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
+            top = _largest(scores, places, keep)
             best[who], rows[who] = np.take_along_axis(scores, top, 1), np.take_along_axis(places, top, 1)
         at, step = upto, step * 2
         if at < order.shape[1]:

@@ -254,6 +254,43 @@ def test_weighted_sampling_estimates_generalised_jaccard(docs, texts):
     assert weighted_sampling.fingerprint_with_edits(docs.limit(0)).count() == 0
 
 
+def test_filters_find_what_exact_ngram_sets_find(texts, monkeypatch):
+    def plain(text):
+        spaced = "".join(c if c.isalpha() else " " for c in f" {text.lower()} ")
+        grams = [spaced[i : i + n] for n in language_id.LENGTHS for i in range(len(spaced) - n + 1)]
+        return [gram for gram in grams if gram[:2] != "  " and gram.strip()]
+
+    learned = {"de": [t for i, t in enumerate(texts[:50]) if i % 3], "en": texts[:50:3]}
+    exact = {lang: {gram for text in own for gram in plain(text)} for lang, own in learned.items()}
+    filters = language_id.LanguageFilters(
+        {lang: np.unique(np.concatenate([language_id._distinct_ngrams(t) for t in own])) for lang, own in learned.items()}
+    )
+    asked = [text or "" for text in texts]
+    shares = []
+    for text in asked:
+        grams = plain(text)
+        shares.append(max(sum(gram in own for gram in grams) for own in exact.values()) / max(len(grams), 1))
+    names, scores = filters.predict(asked)
+    assert scores == pytest.approx(shares, abs=0.02)
+    # Long texts are scored in pieces, without a seam.
+    for block in (7, 64):
+        monkeypatch.setattr(language_id, "BLOCK", block)
+        again, in_pieces = filters.predict(asked[:90])
+        assert again == names and in_pieces == pytest.approx(scores)
+
+
+def test_wide_ties_go_to_the_smallest_ids(spark):
+    rng = np.random.default_rng(9)
+    vectors = np.unique(rng.integers(0, 2, (900, 12)), axis=0)
+    vectors = rng.permutation(vectors[vectors.any(axis=1)]).astype(float)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame.withColumn("asks", F.col("vec_id") % 20 == 0), "asks").orderBy("query_id", "rank").toPandas()
+    for query, rows in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        assert rows.vec_id.tolist() == np.lexsort((np.arange(len(vectors)), -scores))[:20].tolist()
+
+
 def test_nearest_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 300)
     rng = np.random.default_rng(4)
