@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -49,6 +50,24 @@ def test_continent_requests_get_the_readings_of_their_continent(spark, aliases,
     assert found == [(4, 1), (4, 2), (4, 3), (4, 4), (5, 3)]
 
 
+def _last_join(answers):
+    return re.search(r"\w+Join", answers._jdf.queryExecution().executedPlan().toString()).group()
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Spark broadcasts nothing by its own estimate, as with large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_answers_of_continent_requests_are_not_shuffled(spark, aliases, log, no_small_tables):
+    answers = requests.answer_continent_requests(clean_rows(spark, READINGS), aliases, log)
+    assert _last_join(answers) == "BroadcastHashJoin"
+
+
 def test_whole_log_is_answered_and_written(spark, aliases, log, scratch):
     summary = dashboard.answer_request_log(clean_rows(spark, READINGS), aliases, log, scratch).collect()
     counts = {r.route: (r.requests, r.answer_rows) for r in summary}
