@@ -68,6 +68,11 @@ def test_answers_of_continent_requests_are_not_shuffled(spark, aliases, log, no_
     assert _last_join(answers) == "BroadcastHashJoin"
 
 
+def test_answers_of_data_requests_are_not_shuffled(spark, log, no_small_tables):
+    answers = requests.answer_data_requests(clean_rows(spark, READINGS), log)
+    assert _last_join(answers) == "BroadcastHashJoin"
+
+
 def test_whole_log_is_answered_and_written(spark, aliases, log, scratch):
     summary = dashboard.answer_request_log(clean_rows(spark, READINGS), aliases, log, scratch).collect()
     counts = {r.route: (r.requests, r.answer_rows) for r in summary}
