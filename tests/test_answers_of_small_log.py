@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlytics.operators import requests
 from airlytics.plans import dashboard
@@ -81,6 +82,20 @@ def test_whole_log_is_answered_and_written(spark, aliases, log, scratch):
     assert spark.read.parquet(os.path.join(scratch, "exceedance")).first().probability == 0.5
 
 
+def _asked_twice(log):
+    return log.unionByName(log.withColumn("request_id", F.col("request_id") + 10))
+
+
+def test_log_keeps_answers_of_equal_requests_once(spark, aliases, log, scratch):
+    summary = dashboard.answer_request_log(clean_rows(spark, READINGS), aliases, _asked_twice(log), scratch).collect()
+    counts = {r.route: (r.requests, r.answer_rows) for r in summary}
+    assert counts["data"] == (2, 4) and counts["by_continent"] == (6, 10)
+    kept = dashboard.read_shared_answers(spark, os.path.join(scratch, "by_continent"))
+    assert kept.rows.count() == 5
+    found = sorted((a.request_id, a.record_id) for a in kept.per_request().collect())
+    assert found == [(4, 1), (4, 2), (4, 3), (4, 4), (5, 3), (14, 1), (14, 2), (14, 3), (14, 4), (15, 3)]
+
+
 def test_refresh_shows_every_part_for_its_filters(spark):
     parts = dashboard.dashboard_refresh(clean_rows(spark, READINGS), country="Norland", pollutant="O3", threshold=2.0)
     found = {}
