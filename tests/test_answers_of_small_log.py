@@ -96,6 +96,18 @@ def test_log_keeps_answers_of_equal_requests_once(spark, aliases, log, scratch):
     assert found == [(4, 1), (4, 2), (4, 3), (4, 4), (5, 3), (14, 1), (14, 2), (14, 3), (14, 4), (15, 3)]
 
 
+def test_stream_keeps_answers_of_equal_requests_once(spark, aliases, log, scratch, monkeypatch):
+    names = os.path.join(scratch, "aliases")
+    aliases.write.parquet(names)
+    monkeypatch.setattr(stream_requests, "current_table", lambda *_: clean_rows(spark, READINGS))
+    answer = stream_requests.RequestAnswerer(scratch, names, scratch)
+    for batch in range(2):  # Answers of both batches have the same ids.
+        answer(_asked_twice(log).withColumn("request_id", F.col("request_id") + 100 * batch), batch)
+    assert dashboard.read_shared_answers(spark, os.path.join(scratch, "answers", "data")).rows.count() == 4
+    counts = {r.route: (r.requests, r.answer_rows) for r in stream_requests.answer_counts(spark, scratch).collect()}
+    assert counts["data"] == (4, 8) and counts["by_continent"] == (8, 20) and counts["facets"] == (4, 8)
+
+
 def test_refresh_shows_every_part_for_its_filters(spark):
     parts = dashboard.dashboard_refresh(clean_rows(spark, READINGS), country="Norland", pollutant="O3", threshold=2.0)
     found = {}
