@@ -1,8 +1,9 @@
-"""Large intermediate tables are stored by column and not read twice."""
+"""Large intermediate tables are stored by column, read in small pieces and not read twice."""
 
 from airlytics.operators import neighbors
 from airlytics.operators.ingest import parse_readings
 from airlytics.plans.snapshot import clean_snapshot
+from airlytics.runtime import SMALL_READ_BYTES, small_reads
 from airlytics.sources import tables
 
 
@@ -39,3 +40,10 @@ def test_cities_are_filled_alike_with_and_without_a_broadcast(spark, monkeypatch
     assert filled() == expected
     monkeypatch.setattr(neighbors, "sized_broadcast", lambda df: df)
     assert filled() == expected
+
+
+def test_small_reads_keep_the_settings_of_the_session(spark):
+    session = small_reads(spark)
+    assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(session.conf.get("spark.sql.files.maxPartitionBytes")) == SMALL_READ_BYTES
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != session.conf.get("spark.sql.files.maxPartitionBytes")
