@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from airlytics.llm import collocations
 
@@ -67,3 +69,20 @@ def test_index_steps_to_both_sides():
     index = collocations.FmIndex(np.array([1, 2, 1, 2, 3, 0, 2, 1, 0]))
     found = {tuple(p): c for phrases, counts in index.phrases(3) for p, c in zip(phrases.tolist(), counts.tolist())}
     assert found == {(1, 2): 2, (2, 1): 2, (2, 3): 1, (1, 2, 1): 1, (2, 1, 2): 1, (1, 2, 3): 1}
+
+
+def test_frequent_pairs_of_many_shards_need_little_memory():
+    rng = np.random.default_rng(1)
+    lists = [np.unique(rng.integers(1, 3_000_000, 600_000).astype(np.uint64)) for _ in range(4)]
+    table = pa.table({
+        "shard": pa.array(range(4), pa.int64()), "pairs": pa.array([x.tobytes() for x in lists], pa.binary()),
+        "counts": pa.array([np.ones(len(x), np.uint32).tobytes() for x in lists], pa.binary()),
+    })
+    tracemalloc.start()
+    chosen = collocations._frequent_pairs(3)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    pairs, times = np.unique(np.concatenate(lists), return_counts=True)
+    for x, found in zip(lists, chosen["frequent"].to_pylist()):
+        assert np.array_equal(np.frombuffer(found, np.uint64), np.intersect1d(x, pairs[times >= 3]))
+    assert peak < 2 * table.nbytes, peak
