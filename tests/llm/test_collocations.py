@@ -86,3 +86,9 @@ def test_frequent_pairs_of_many_shards_need_little_memory():
     for x, found in zip(lists, chosen["frequent"].to_pylist()):
         assert np.array_equal(np.frombuffer(found, np.uint64), np.intersect1d(x, pairs[times >= 3]))
     assert peak < 2 * table.nbytes, peak
+
+
+def test_a_range_of_pairs_is_no_larger_than_a_shard():
+    for shards in (1, 10, 41, 1000):
+        words = shards * collocations.SHARD_WORDS - 1
+        assert words / collocations._ranges(words) <= collocations.SHARD_WORDS
