@@ -1,8 +1,9 @@
 """Large intermediate tables are stored by column, read in small pieces and not read twice."""
 
+from airlytics import jobs, runtime
 from airlytics.operators import neighbors
 from airlytics.operators.ingest import parse_readings
-from airlytics.plans.snapshot import clean_snapshot
+from airlytics.plans.snapshot import clean_snapshot, forget_snapshots
 from airlytics.runtime import SMALL_READ_BYTES, small_reads
 from airlytics.sources import tables
 
@@ -47,3 +48,15 @@ def test_small_reads_keep_the_settings_of_the_session(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
     assert int(session.conf.get("spark.sql.files.maxPartitionBytes")) == SMALL_READ_BYTES
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") != session.conf.get("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_larger_table_gets_more_shuffle_partitions(spark, sf001, monkeypatch):
+    expected = sorted(map(repr, jobs.harmonize_readings(spark, sf001).collect()))
+    forget_snapshots()
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_PARTITION", 4096)
+    try:
+        session = clean_snapshot(spark, sf001).sparkSession
+        assert int(session.conf.get("spark.sql.shuffle.partitions")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert sorted(map(repr, jobs.harmonize_readings(spark, sf001).collect())) == expected
+    finally:
+        forget_snapshots()
